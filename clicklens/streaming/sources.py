@@ -35,10 +35,10 @@ def file_lines_stream(spark: SparkSession, path: str, max_files_per_trigger: int
     (from 1 within the file) and ``line``. Each new file is read once, also
     across restarts (the source logs the files it has seen in the
     checkpoint). Files are read whole so lines can be numbered."""
-    reader = spark.readStream.option("wholetext", "true")
+    reader = spark.readStream
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    files = reader.text(path).select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("text"))
+    files = reader.text(path, wholetext=True).select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("text"))
     # A final newline ends the last line rather than starting an empty one.
     body = F.regexp_replace(F.col("text"), r"\n\z", "")
     lines = F.when(F.col("text") == "", F.array().cast("array<string>")).otherwise(F.split(body, "\n", -1))
