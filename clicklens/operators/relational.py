@@ -38,22 +38,24 @@ def with_position(df: DataFrame, order: list[Column | str], name: str = "positio
     The sort is a range exchange plus per-partition sorts. Within a partition,
     ``monotonically_increasing_id`` carries (partition index, row index); the
     per-partition row counts form a table no larger than the number of
-    partitions, whose running sums give each partition's offset. No window
-    without partitioning, so no single task ever holds all rows."""
-    sorted_df = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id())
-    sorted_df = sorted_df.withColumn("_part", F.shiftright("_mid", 33)).withColumn(
+    partitions, whose running sums give each partition's offset. The sorted,
+    numbered rows are checkpointed once (to the shared checkpoint folder) so
+    the counts and the rows come from the same materialisation, survive
+    executor loss, and the input is sorted only once. No window without
+    partitioning, so no single task ever holds all rows."""
+    numbered = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id()).checkpoint(eager=True)
+    numbered = numbered.withColumn("_part", F.shiftright("_mid", 33)).withColumn(
         "_idx", F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1))
     )
-    sizes = sorted_df.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    sizes = numbered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select(
         "_part",
         (F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))).alias("_off"),
     )
-    out = sorted_df.join(F.broadcast(offsets), "_part").select(
+    return numbered.join(F.broadcast(offsets), "_part").select(
         (F.coalesce(F.col("_off"), F.lit(0)) + F.col("_idx") + 1).cast("bigint").alias(name),
         *[F.col(c) for c in df.columns],
     )
-    return out
 
 
 def tagged_union(parts: list[tuple[str, DataFrame]], tag: str = "source") -> DataFrame:

@@ -11,51 +11,38 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clicklens.functions import split_literal
 from clicklens.operators.relational import with_position
 
 MIN_FIELDS = 9
 
-
-def _parsed(lines: DataFrame) -> DataFrame:
-    f = split_literal("line", "\t")
-    return lines.select(
-        "*",
-        F.when(F.size(f) >= 2, F.element_at(f, 2)).alias("_phone"),
-        F.when(F.size(f) >= 3, F.element_at(f, -3)).alias("_up"),
-        F.when(F.size(f) >= 2, F.element_at(f, -2)).alias("_down"),
-        F.size(f).alias("_n"),
-    )
-
-
-def _digits(c: str):
-    return F.coalesce(F.col(c).rlike(r"^[0-9]+\z"), F.lit(False))
+# A valid record as one anchored pattern: field 1, the phone, at least
+# MIN_FIELDS - 5 middle fields, the digit up and down counts, a non-empty last
+# field and any trailing tabs. One regex test per line replaces splitting,
+# trimming and indexing, which the optimizer would otherwise re-evaluate for
+# every predicate and column.
+RECORD = (
+    r"^[^\t]*\t([^\t]*)\t(?:[^\t]*\t){" + str(MIN_FIELDS - 5) + r",}([0-9]+)\t([0-9]+)\t[^\t]+\t*\z"
+)
 
 
 def _valid():
-    digits = _digits
-    return (
-        (F.col("_n") >= MIN_FIELDS)
-        & digits("_up")
-        & digits("_down")
-        & F.col("_up").try_cast("bigint").isNotNull()
-        & F.col("_down").try_cast("bigint").isNotNull()
-    )
+    up = F.regexp_extract("line", RECORD, 2).try_cast("bigint")
+    down = F.regexp_extract("line", RECORD, 3).try_cast("bigint")
+    return F.coalesce(F.col("line").rlike(RECORD), F.lit(False)) & up.isNotNull() & down.isNotNull()
 
 
 def flow_records(lines: DataFrame) -> DataFrame:
     """Valid records as (phone, up, down), one per line, repeats kept."""
-    p = _parsed(lines)
-    return p.where(_valid()).select(
-        F.col("_phone").alias("phone"),
-        F.col("_up").cast("bigint").alias("up"),
-        F.col("_down").cast("bigint").alias("down"),
+    return lines.where(_valid()).select(
+        F.regexp_extract("line", RECORD, 1).alias("phone"),
+        F.regexp_extract("line", RECORD, 2).cast("bigint").alias("up"),
+        F.regexp_extract("line", RECORD, 3).cast("bigint").alias("down"),
     )
 
 
 def flow_rejects(lines: DataFrame, keep: list[str]) -> DataFrame:
     """Lines that are not valid records, with the columns in ``keep``."""
-    return _parsed(lines).where(~_valid()).select(*keep)
+    return lines.where(~_valid()).select(*keep)
 
 
 def traffic_totals(records: DataFrame) -> DataFrame:

@@ -226,7 +226,8 @@ def flow_sort_job(spark: SparkSession, root: str) -> DataFrame:
 def sink_delimited_job(spark: SparkSession, root: str) -> DataFrame:
     """Per-phone totals written twice in overwrite mode (one copy remains),
     then refused in error mode; returns the lines read back."""
-    totals = traffic.traffic_totals(traffic.flow_records(_table(spark, root, "flow_log")))
+    # Computed once and checkpointed: the three writes below reuse it.
+    totals = traffic.traffic_totals(traffic.flow_records(_table(spark, root, "flow_log"))).checkpoint(eager=True)
     out = work_dir(spark, "sink_delimited")
     sink_delimited(totals, out, "\t", "overwrite")
     sink_delimited(totals, out, "\t", "overwrite")
