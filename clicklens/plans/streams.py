@@ -213,3 +213,12 @@ FROM both_windows GROUP BY ALL
 STREAM_ROW_COUNT_SQL = "SELECT count(line) AS records FROM text_lines"
 
 STREAM_KAFKA_VALUES_SQL = "SELECT topic, value FROM ad_click_log"
+
+
+def stream_sink_console(spark: SparkSession, root: str) -> DataFrame:
+    """Print the first ten rows of each batch of text lines; returns the
+    printed rows with their batch id."""
+    out, ckpt = _dirs(spark, "stream_sink_console")
+    lines = table_stream(spark, root, "text_lines").select("file_path", "line_no", "line")
+    wc.run_console_preview(lines, out, ckpt, 10)
+    return read_batches(spark, out, "file_path string, line_no bigint, line string")
