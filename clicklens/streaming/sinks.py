@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -16,6 +16,19 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
 
+def write_batch_by(df: DataFrame, path: str, batch_id: int, key: str) -> None:
+    """Write one micro-batch partitioned by ``key`` then batch id, so later
+    reads of a few ``key`` values prune every other folder. Dynamic partition
+    overwrite replaces only this batch's folders, so a replay is harmless."""
+    (
+        df.withColumn("batch_id", F.lit(batch_id))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(key, "batch_id")
+        .parquet(path)
+    )
+
+
 def batch_writer(path: str) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function writing each batch to ``path``."""
 
@@ -67,9 +80,12 @@ def read_latest(spark: SparkSession, path: str, keys: list[str], schema: str | N
     rows = read_batches(spark, path, schema)
     if not keys:
         last = rows.agg(F.max("batch_id").alias("batch_id"))
-        return rows.join(last, "batch_id").drop("batch_id")
-    w = Window.partitionBy(*keys).orderBy(F.desc("batch_id"))
-    return rows.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn", "batch_id")
+        return rows.join(F.broadcast(last), "batch_id").drop("batch_id")
+    values = [c for c in rows.columns if c not in keys and c != "batch_id"]
+    # The newest version per key as one partial aggregate over a struct led by
+    # the batch id: each task ships one row per key.
+    newest = rows.groupBy(*keys).agg(F.max(F.struct("batch_id", *values)).alias("_v"))
+    return newest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 
 
 def read_last_batch(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
