@@ -205,6 +205,13 @@ def _as_int(text: str | None) -> int | None:
         return None
 
 
+def selects_every_session(p: SessionParams) -> bool:
+    """True when no parameter besides the date range filters sessions."""
+    ages = _as_int(p.start_age) is not None and _as_int(p.end_age) is not None
+    others = [p.professionals, p.cities, p.sex, p.keywords, p.category_ids]
+    return not ages and all(v in (None, "") for v in others)
+
+
 def session_filter(
     actions: DataFrame, users: DataFrame, p: SessionParams, extra: list[Column] | None = None
 ) -> DataFrame:

@@ -303,8 +303,10 @@ def session_category_report(spark: SparkSession, root: str, task_id: int | None
     frames = []
     for tid, p in load_task_params(spark, root, "session", task_id):
         rows = _task_actions(spark, root, p)
-        kept = ops.session_filter(rows, users, p).select("session_id")
-        ranked = ops.top_categories(rows.join(kept, "session_id", "left_semi"), 10)
+        if not ops.selects_every_session(p):
+            kept = ops.session_filter(rows, users, p).select("session_id")
+            rows = rows.join(kept, "session_id", "left_semi")
+        ranked = ops.top_categories(rows, 10)
         frames.append(ranked.select(F.lit(tid).cast("bigint").alias("task_id"), *ranked.columns))
     empty = spark.createDataFrame(
         [], "task_id bigint, rank int, category_id bigint, click_count bigint, order_count bigint, pay_count bigint"
@@ -335,3 +337,14 @@ def session_aggregate_report(spark: SparkSession, root: str, task_id: int | None
             )
     empty = spark.createDataFrame([], "task_id bigint, kind string, bucket string, sessions bigint, ratio double")
     return _union(frames, empty)
+
+
+def run_session_report(spark: SparkSession, root: str, output: str, task_id: int | None = None) -> None:
+    """Run the session job for every session task (or ``task_id``): write the
+    ranked categories to ``{output}/top_categories`` and the bucket shares to
+    ``{output}/aggregates``, one folder per task. Rerunning a task replaces
+    only that task's folders."""
+    from clicklens.plans.products import write_by_task
+
+    write_by_task(session_category_report(spark, root, task_id), f"{output}/top_categories")
+    write_by_task(session_aggregate_report(spark, root, task_id), f"{output}/aggregates")

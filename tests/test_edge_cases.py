@@ -225,3 +225,22 @@ def test_snapshot_apply_changes(spark):
     )
     got = sorted(tuple(r) for r in snapshots.snapshot_apply_changes(snap, changes).collect())
     assert got == [("b", "x"), ("c", "y"), ("keep", "k")]
+
+
+def test_report_runs_write_one_folder_per_task(spark, small_root, scratch):
+    import os
+
+    from clicklens.plans import products as product_plans
+    from clicklens.plans import sessions as session_plans
+
+    out = os.path.join(scratch, "reports")
+    session_plans.run_session_report(spark, small_root, out, task_id=2)
+    session_plans.run_session_report(spark, small_root, out, task_id=2)
+    session_plans.run_session_report(spark, small_root, out)
+    tops = spark.read.parquet(f"{out}/top_categories")
+    want = session_plans.session_category_report(spark, small_root)
+    assert sorted(tuple(r) for r in tops.select(*want.columns).collect()) == sorted(tuple(r) for r in want.collect())
+    aggs = spark.read.parquet(f"{out}/aggregates")
+    assert aggs.where(F.col("task_id") == 2).count() == 16
+    product_plans.run_product_report(spark, small_root, os.path.join(scratch, "products"))
+    assert spark.read.parquet(os.path.join(scratch, "products")).select("task_id").distinct().count() >= 1
