@@ -22,6 +22,7 @@ def write_batch_by(df: DataFrame, path: str, batch_id: int, key: str) -> None:
     overwrite replaces only this batch's folders, so a replay is harmless."""
     (
         df.withColumn("batch_id", F.lit(batch_id))
+        .repartition(key)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(key, "batch_id")
