@@ -261,3 +261,65 @@ def session_filter(
         sessions = sessions.join(profiles, "user_id", "left_semi")
     return sessions.select("session_id", "user_id", *[c for c in sessions.columns if c not in (
         "session_id", "user_id", "kw_hit", "cat_hit")])
+
+
+def _with_previous_page(actions: DataFrame) -> DataFrame:
+    ts = parse_strict_utc("action_time")
+    timed = actions.select("session_id", "page_id", ts.alias("ts")).where(F.col("ts").isNotNull())
+    w = Window.partitionBy("session_id").orderBy("ts", "page_id")
+    return timed.select("session_id", F.lag("page_id").over(w).alias("from_page"), F.col("page_id").alias("to_page"))
+
+
+def page_jumps(actions: DataFrame) -> DataFrame:
+    """(session_id, from_page, to_page) for every pair of consecutive actions
+    of a session, ordered by parsable action time, then page. Actions whose
+    time does not parse are left out."""
+    return _with_previous_page(actions).where(F.col("from_page").isNotNull())
+
+
+def page_conversion(actions: DataFrame, flow: list[int]) -> DataFrame:
+    """Conversion along a page flow p1, p2, ..., pn: for each step, the jumps
+    from one page straight to the next, and their share of the jumps into the
+    step's first page (of all timed visits to p1 for the first step). One
+    window pass orders each session; one global aggregate then counts the
+    visits and every step at once."""
+    steps = list(zip(flow, flow[1:]))
+    counts = _with_previous_page(actions).agg(
+        F.count_if(F.col("to_page") == flow[0]).alias("v"),
+        *[F.count_if((F.col("from_page") == a) & (F.col("to_page") == b)).alias(f"j{i}") for i, (a, b) in enumerate(steps)],
+    )
+    parts = []
+    for i, (a, b) in enumerate(steps):
+        prev = F.col("v") if i == 0 else F.col(f"j{i - 1}")
+        parts.append(
+            F.struct(
+                F.lit(i + 1).alias("step"),
+                F.lit(a).cast("bigint").alias("from_page"),
+                F.lit(b).cast("bigint").alias("to_page"),
+                F.col(f"j{i}").cast("bigint").alias("jumps"),
+                F.try_divide(F.col(f"j{i}").cast("double"), prev.cast("double")).alias("rate"),
+            )
+        )
+    return counts.select(F.explode(F.array(*parts)).alias("s")).select("s.*")
+
+
+def top_category_sessions(actions: DataFrame, n_categories: int = 10, n_sessions: int = 10) -> DataFrame:
+    """For each of the top categories, the sessions that clicked it most
+    (ties by lower session id). Clicks are counted per (category, session)
+    only for the top categories, a table of ``n_categories`` rows that is
+    broadcast; the per-category cut is a group limit before the shuffle."""
+    top = top_categories(actions, n_categories).select("category_id")
+    clicks = actions.select("session_id", digit_id("click_category_id").alias("category_id")).where(
+        F.col("category_id").isNotNull()
+    )
+    per_session = (
+        clicks.join(F.broadcast(top), "category_id", "left_semi")
+        .groupBy("category_id", "session_id")
+        .agg(F.count(F.lit(1)).alias("clicks"))
+    )
+    w = Window.partitionBy("category_id").orderBy(F.desc("clicks"), F.asc("session_id"))
+    return (
+        per_session.withColumn("rank", F.row_number().over(w).cast("int"))
+        .where(F.col("rank") <= n_sessions)
+        .select("category_id", "rank", "session_id", "clicks")
+    )

@@ -348,3 +348,58 @@ def run_session_report(spark: SparkSession, root: str, output: str, task_id: int
 
     write_by_task(session_category_report(spark, root, task_id), f"{output}/top_categories")
     write_by_task(session_aggregate_report(spark, root, task_id), f"{output}/aggregates")
+
+
+PAGE_FLOW = [1, 2, 3, 4, 5, 6, 7]
+
+
+def page_conversion(spark: SparkSession, root: str) -> DataFrame:
+    """Conversion along the page flow 1 -> 2 -> ... -> 7."""
+    return ops.page_conversion(actions(spark, root), PAGE_FLOW)
+
+
+def top_category_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """The ten sessions clicking most on each of the ten top categories."""
+    return ops.top_category_sessions(actions(spark, root), 10, 10)
+
+
+PAGE_CONVERSION_SQL = f"""
+WITH timed AS (
+    SELECT session_id, page_id, {_STRICT_TS_SQL} AS ts FROM user_visit_action WHERE {_STRICT_TS_SQL} IS NOT NULL
+),
+j AS (
+    SELECT lag(page_id) OVER (PARTITION BY session_id ORDER BY ts, page_id) AS from_page, page_id AS to_page
+    FROM timed
+),
+steps(step, from_page, to_page) AS (VALUES (1, 1, 2), (2, 2, 3), (3, 3, 4), (4, 4, 5), (5, 5, 6), (6, 6, 7)),
+c AS (
+    SELECT s.step, s.from_page, s.to_page, count(j.to_page) AS jumps
+    FROM steps s LEFT JOIN j ON j.from_page = s.from_page AND j.to_page = s.to_page
+    GROUP BY ALL
+),
+v AS (SELECT count(*) AS n FROM timed WHERE page_id = 1)
+SELECT c.step, CAST(c.from_page AS BIGINT) AS from_page, CAST(c.to_page AS BIGINT) AS to_page, c.jumps,
+       c.jumps / nullif(CASE WHEN c.step = 1 THEN (SELECT n FROM v) ELSE p.jumps END, 0)::DOUBLE AS rate
+FROM c LEFT JOIN c p ON p.step = c.step - 1
+"""
+
+TOP_CATEGORY_SESSIONS_SQL = f"""
+WITH {_CATEGORY_ROLES_SQL},
+top AS (
+    SELECT category_id FROM counts
+    ORDER BY click_count DESC, order_count DESC, pay_count DESC, category_id LIMIT 10
+),
+per AS (
+    SELECT TRY_CAST(click_category_id AS BIGINT) AS category_id, session_id, count(*) AS clicks
+    FROM user_visit_action
+    WHERE regexp_full_match(click_category_id, '[0-9]+')
+      AND TRY_CAST(click_category_id AS BIGINT) IN (SELECT category_id FROM top)
+    GROUP BY ALL
+),
+r AS (
+    SELECT category_id, CAST(row_number() OVER (PARTITION BY category_id ORDER BY clicks DESC, session_id) AS INTEGER)
+               AS rank, session_id, clicks
+    FROM per
+)
+SELECT * FROM r WHERE rank <= 10
+"""

@@ -16,6 +16,8 @@ CASES = [
     (sessions.session_filter, sessions.SESSION_FILTER_SQL),
     (sessions.session_category_report, sessions.SESSION_CATEGORY_REPORT_SQL),
     (sessions.session_aggregate_report, sessions.SESSION_AGGREGATE_REPORT_SQL),
+    (sessions.page_conversion, sessions.PAGE_CONVERSION_SQL),
+    (sessions.top_category_sessions, sessions.TOP_CATEGORY_SESSIONS_SQL),
     (products.click_city_enrich, products.CLICK_CITY_ENRICH_SQL),
     (products.area_product_clicks, products.AREA_PRODUCT_CLICKS_SQL),
     (products.area_top3_product_report, products.AREA_TOP3_PRODUCT_REPORT_SQL),

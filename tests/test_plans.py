@@ -18,6 +18,13 @@ def plan(df) -> str:
     return buf.getvalue()
 
 
+def physical(df) -> str:
+    buf = io.StringIO()
+    with redirect_stdout(buf):
+        df.explain()
+    return buf.getvalue()
+
+
 def test_date_range_is_pushed_to_the_scan(spark, small_root):
     p = plan(relational.scan_date_range(spark, small_root))
     assert "PushedFilters: [IsNotNull(date), GreaterThanOrEqual(date,2026-11-10), LessThanOrEqual(date,2026-11-12)" in p
@@ -80,3 +87,24 @@ def test_aggregates_are_partial(spark, small_root):
         assert "partial_" in p or "HashAggregate" in p
     acts = read_table(spark, small_root, "user_visit_action")
     assert "partial_count" in plan(acts.groupBy("session_id").agg(F.count(F.lit(1))))
+
+
+def test_bucketed_action_log_skips_the_session_shuffle(spark, small_root, scratch):
+    import uuid
+
+    from clicklens.operators import sessions as ops
+    from clicklens.sources.layout import write_bucketed
+
+    name = f"actions_{uuid.uuid4().hex[:8]}"
+    acts = read_table(spark, small_root, "user_visit_action")
+    table = write_bucketed(acts, name, os.path.join(scratch, name), "session_id", 4)
+    p = physical(ops.session_steps(table))
+    assert "Exchange hashpartitioning(session_id" not in p and "Bucketed: true" in p
+    assert "Exchange hashpartitioning(session_id" in physical(ops.session_steps(acts))
+    got = sorted(tuple(r) for r in ops.session_steps(table).collect())
+    assert got == sorted(tuple(r) for r in ops.session_steps(acts).collect())
+
+
+def test_page_conversion_has_no_cross_join(spark, small_root):
+    p = plan(sessions.page_conversion(spark, small_root))
+    assert "CartesianProduct" not in p and "BroadcastNestedLoopJoin" not in p
