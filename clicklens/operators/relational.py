@@ -25,11 +25,17 @@ def join_dimension(
     on: str | list[str] | Column,
     how: str = "inner",
     max_rows: int = BROADCAST_MAX_ROWS,
+    rows_at_most: int | None = None,
 ) -> DataFrame:
     """Join a fact table to a dimension, broadcasting the dimension only after
-    checking its size; beyond the bound the join shuffles both sides."""
-    side = F.broadcast(dim) if fits_broadcast(dim, max_rows) else dim
-    return fact.join(side, on, how)
+    checking its size; beyond the bound the join shuffles both sides. A caller
+    that already knows an upper bound on the dimension's rows passes it as
+    ``rows_at_most`` and saves the counting job."""
+    if rows_at_most is not None and rows_at_most <= max_rows:
+        small = True
+    else:
+        small = fits_broadcast(dim, max_rows)
+    return fact.join(F.broadcast(dim) if small else dim, on, how)
 
 
 def with_position(df: DataFrame, order: list[Column | str], name: str = "position") -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicklens.functions import digit_id, parse_strict_utc
+from clicklens.operators.relational import join_dimension
 
 # Step-length buckets: (label, lowest, highest), both ends inclusive.
 STEP_BUCKETS = [
@@ -323,3 +324,151 @@ def top_category_sessions(actions: DataFrame, n_categories: int = 10, n_sessions
         .where(F.col("rank") <= n_sessions)
         .select("category_id", "rank", "session_id", "clicks")
     )
+
+
+# ------------------------------------------------------- many tasks in one plan
+#
+# The functions below select sessions for a whole table of report tasks at
+# once. A task's parameters arrive as columns (``f_*``) on each action row, so
+# one aggregate per (task, session) serves every task and the action log is
+# read once, however many tasks there are.
+
+
+def session_task_filters(tasks: DataFrame) -> DataFrame:
+    """Typed filters from the text parameters of session tasks (see
+    ``clicklens.plans.tasks.flatten_json_params``). A NULL filter column
+    means the task does not filter on it. ``f_users`` tells whether any user
+    profile filter is set, ``f_all`` whether the task keeps every session of
+    its date range."""
+    def choices(c: str) -> Column:
+        return F.split(F.col(c), ",", -1)
+
+    lo, hi = F.col("start_age").try_cast("int"), F.col("end_age").try_cast("int")
+    both = lo.isNotNull() & hi.isNotNull()
+    users = both | F.col("professionals").isNotNull() | F.col("cities").isNotNull() | F.col("sex").isNotNull()
+    return tasks.select(
+        "task_id",
+        "start_date",
+        "end_date",
+        choices("keywords").alias("f_keywords"),
+        F.filter(F.transform(choices("category_ids"), digit_id), lambda x: x.isNotNull()).alias("f_categories"),
+        F.when(both, lo).alias("f_age_lo"),
+        F.when(both, hi).alias("f_age_hi"),
+        choices("professionals").alias("f_professions"),
+        choices("cities").alias("f_cities"),
+        F.col("sex").alias("f_sex"),
+        users.alias("f_users"),
+        (~users & F.col("keywords").isNull() & F.col("category_ids").isNull()).alias("f_all"),
+    )
+
+
+def task_session_filter(
+    rows: DataFrame,
+    users: DataFrame,
+    filters: DataFrame,
+    extra: list[Column] | None = None,
+    user_filters: bool = True,
+    tasks_at_most: int | None = None,
+) -> DataFrame:
+    """Kept (``task_id``, ``session_id``, ``user_id``) of every task.
+
+    ``rows`` are action rows already paired with their tasks (``task_id`` and
+    the ``f_keywords`` and ``f_categories`` columns of ``filters``). One
+    aggregate per (task, session) computes the smallest user, whether a
+    searched keyword or a valid clicked category matches, and the ``extra``
+    columns. Sessions of tasks with user filters then look up their user's
+    profile; a missing profile fails every user filter. ``user_filters=False``
+    leaves the profile join out when no task needs it; ``tasks_at_most``
+    bounds the rows of ``filters`` when known, so it is broadcast uncounted."""
+    hit_kw = F.coalesce(F.arrays_overlap(F.split(F.col("search_keywords"), ",", -1), F.col("f_keywords")), F.lit(False))
+    hit_cat = F.coalesce(F.array_contains(F.col("f_categories"), digit_id("click_category_id")), F.lit(False))
+    sessions = rows.groupBy("task_id", "session_id").agg(
+        F.min("user_id").alias("user_id"),
+        F.bool_or(hit_kw).alias("kw_hit"),
+        F.bool_or(hit_cat).alias("cat_hit"),
+        *(extra or []),
+    )
+    per_task = filters.drop("start_date", "end_date")
+    sessions = join_dimension(sessions, per_task, "task_id", "inner", rows_at_most=tasks_at_most).where(
+        (F.col("f_keywords").isNull() | F.col("kw_hit")) & (F.col("f_categories").isNull() | F.col("cat_hit"))
+    )
+    out = ["task_id", "session_id", "user_id"] + [
+        c for c in sessions.columns if c not in ("task_id", "session_id", "user_id", "kw_hit", "cat_hit")
+        and not c.startswith("f_")
+    ]
+    if not user_filters:
+        return sessions.select(*out)
+
+    profiles = users.select("user_id", "age", "professional", "city", "sex")
+    checked = join_dimension(sessions.where(F.col("f_users")), profiles, "user_id", "left")
+    ok = (
+        (F.col("f_age_lo").isNull() | F.coalesce(F.col("age").between(F.col("f_age_lo"), F.col("f_age_hi")), F.lit(False)))
+        & (F.col("f_professions").isNull() | F.coalesce(F.array_contains("f_professions", F.col("professional")), F.lit(False)))
+        & (F.col("f_cities").isNull() | F.coalesce(F.array_contains("f_cities", F.col("city")), F.lit(False)))
+        & (F.col("f_sex").isNull() | F.coalesce(F.col("sex") == F.col("f_sex"), F.lit(False)))
+    )
+    return checked.where(ok).select(*out).unionByName(sessions.where(~F.col("f_users")).select(*out))
+
+
+def task_top_categories(rows: DataFrame, kept: DataFrame, n: int = 10) -> DataFrame:
+    """Per task, the ``n`` top categories over the rows of its kept sessions.
+
+    Rows of tasks that keep every session skip the semi-join. The per-task
+    cut is a window rank that Spark limits per partition before the shuffle."""
+    roles = category_roles(rows, keep=["task_id", "session_id", "f_all"])
+    every = roles.where(F.col("f_all"))
+    chosen = roles.where(~F.col("f_all")).join(kept.select("task_id", "session_id"), ["task_id", "session_id"], "left_semi")
+    counts = every.unionByName(chosen).groupBy("task_id", "category_id").agg(
+        F.count_if(F.col("role") == "click").alias("click_count"),
+        F.count_if(F.col("role") == "order").alias("order_count"),
+        F.count_if(F.col("role") == "pay").alias("pay_count"),
+    )
+    order = [F.desc("click_count"), F.desc("order_count"), F.desc("pay_count"), F.asc("category_id")]
+    w = Window.partitionBy("task_id").orderBy(*order)
+    return (
+        counts.withColumn("rank", F.row_number().over(w).cast("int"))
+        .where(F.col("rank") <= n)
+        .select("task_id", "rank", "category_id", "click_count", "order_count", "pay_count")
+    )
+
+
+def task_length_shares(lengths: DataFrame, task_ids: DataFrame) -> DataFrame:
+    """Per task, sessions in every visit-length and step-length bucket and
+    their share of the task's kept sessions (NULL when it keeps none). One
+    aggregate per task counts all buckets; tasks without kept sessions still
+    get every bucket, with 0 sessions."""
+    kinds = [
+        ("visit_length", "visit_length", VISIT_BUCKETS, False),
+        ("step_length", "step_length", STEP_BUCKETS, True),
+    ]
+    counts, parts = [], []
+    for kind, col, buckets, inclusive_hi in kinds:
+        x = F.col(col)
+        for label, lo, hi in buckets:
+            cond = x >= lo
+            if hi is not None:
+                cond = cond & ((x <= hi) if inclusive_hi else (x < hi))
+            name = f"b{len(counts)}"
+            counts.append(F.count_if(cond).alias(name))
+            parts.append((kind, label, name))
+    agg = lengths.groupBy("task_id").agg(F.count(F.lit(1)).alias("total"), *counts)
+    full = task_ids.select("task_id").join(agg, "task_id", "left")
+    stack = F.explode(
+        F.array(
+            *[
+                F.struct(
+                    F.lit(kind).alias("kind"),
+                    F.lit(label).alias("bucket"),
+                    F.coalesce(F.col(name), F.lit(0)).cast("bigint").alias("sessions"),
+                )
+                for kind, label, name in parts
+            ]
+        )
+    ).alias("s")
+    return full.select("task_id", "total", stack).select(
+        "task_id",
+        "s.kind",
+        "s.bucket",
+        "s.sessions",
+        F.try_divide(F.col("s.sessions").cast("double"), F.col("total").cast("double")).alias("ratio"),
+    )

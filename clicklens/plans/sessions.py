@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicklens.operators import sessions as ops
-from clicklens.plans.tasks import flatten_json_params, load_task_params
-from clicklens.sources import read_table, scan_date_range
+from clicklens.plans.tasks import flatten_json_params, report_tasks, task_rows, task_scope
+from clicklens.sources import read_table
 
 ACTION_COLUMNS = [
     "date",
@@ -277,66 +275,41 @@ def flatten_task_params(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- task reports
 
 
-def _task_actions(spark: SparkSession, root: str, p: ops.SessionParams) -> DataFrame:
-    return scan_date_range(actions(spark, root), p.start_date, p.end_date)
-
-
-def _union(frames: list[DataFrame], empty: DataFrame) -> DataFrame:
-    return reduce(DataFrame.unionByName, frames) if frames else empty
+def _session_tasks(spark: SparkSession, root: str, task_id: int | None):
+    """Filters, scope and task-paired action rows of the session tasks."""
+    tasks = report_tasks(spark, root, "session", task_id)
+    filters = ops.session_task_filters(tasks)
+    scope = task_scope(tasks)
+    return filters, scope, task_rows(actions(spark, root), filters, scope)
 
 
 def session_filter(spark: SparkSession, root: str, task_id: int | None = None) -> DataFrame:
     """Kept sessions of every session task (or of ``task_id``)."""
+    filters, scope, rows = _session_tasks(spark, root, task_id)
     users = read_table(spark, root, "user_info")
-    frames = []
-    for tid, p in load_task_params(spark, root, "session", task_id):
-        kept = ops.session_filter(_task_actions(spark, root, p), users, p)
-        frames.append(kept.select(F.lit(tid).cast("bigint").alias("task_id"), "session_id", "user_id"))
-    empty = spark.createDataFrame([], "task_id bigint, session_id bigint, user_id bigint")
-    return _union(frames, empty)
+    kept = ops.task_session_filter(rows, users, filters, user_filters=scope.user_filters, tasks_at_most=scope.tasks)
+    return kept.select(F.col("task_id").cast("bigint"), "session_id", "user_id")
 
 
 def session_category_report(spark: SparkSession, root: str, task_id: int | None = None) -> DataFrame:
     """Per session task: the ten top categories over the rows of its kept
-    sessions. Each task scans only its own date range."""
+    sessions. All tasks share one scan of the days they ask for."""
+    filters, scope, rows = _session_tasks(spark, root, task_id)
     users = read_table(spark, root, "user_info")
-    frames = []
-    for tid, p in load_task_params(spark, root, "session", task_id):
-        rows = _task_actions(spark, root, p)
-        if not ops.selects_every_session(p):
-            kept = ops.session_filter(rows, users, p).select("session_id")
-            rows = rows.join(kept, "session_id", "left_semi")
-        ranked = ops.top_categories(rows, 10)
-        frames.append(ranked.select(F.lit(tid).cast("bigint").alias("task_id"), *ranked.columns))
-    empty = spark.createDataFrame(
-        [], "task_id bigint, rank int, category_id bigint, click_count bigint, order_count bigint, pay_count bigint"
-    )
-    return _union(frames, empty)
+    kept = ops.task_session_filter(rows.where(~F.col("f_all")), users, filters, user_filters=scope.user_filters, tasks_at_most=scope.tasks)
+    ranked = ops.task_top_categories(rows, kept, 10)
+    return ranked.select(F.col("task_id").cast("bigint"), *ranked.columns[1:])
 
 
 def session_aggregate_report(spark: SparkSession, root: str, task_id: int | None = None) -> DataFrame:
     """Per session task: share of kept sessions in each visit-length and
     step-length bucket (all buckets, empty ones 0)."""
+    filters, scope, rows = _session_tasks(spark, root, task_id)
     users = read_table(spark, root, "user_info")
-    frames = []
-    for tid, p in load_task_params(spark, root, "session", task_id):
-        extra = [F.count(F.lit(1)).alias("step_length"), ops.visit_length_agg().alias("visit_length")]
-        lengths = ops.session_filter(_task_actions(spark, root, p), users, p, extra)
-        for kind, dist in (
-            ("visit_length", ops.duration_distribution_of(lengths)),
-            ("step_length", ops.step_distribution_of(lengths)),
-        ):
-            frames.append(
-                dist.select(
-                    F.lit(tid).cast("bigint").alias("task_id"),
-                    F.lit(kind).alias("kind"),
-                    "bucket",
-                    "sessions",
-                    "ratio",
-                )
-            )
-    empty = spark.createDataFrame([], "task_id bigint, kind string, bucket string, sessions bigint, ratio double")
-    return _union(frames, empty)
+    extra = [F.count(F.lit(1)).alias("step_length"), ops.visit_length_agg().alias("visit_length")]
+    lengths = ops.task_session_filter(rows, users, filters, extra, user_filters=scope.user_filters, tasks_at_most=scope.tasks)
+    shares = ops.task_length_shares(lengths, filters)
+    return shares.select(F.col("task_id").cast("bigint"), "kind", "bucket", "sessions", "ratio")
 
 
 def run_session_report(spark: SparkSession, root: str, output: str, task_id: int | None = None) -> None:
