@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from clicklens.operators import wordcount
@@ -89,7 +90,8 @@ def _messages(first_offset, n, user=7, ad=3):
     return [("t", 0, first_offset + i, T0, f"{ts_ms + i},1,10,{user},{ad}") for i in range(n)]
 
 
-def test_blocklist_feedback_drops_later_batches(spark, scratch):
+@pytest.mark.parametrize("compact_every", [100, 2, 1])
+def test_blocklist_feedback_drops_later_batches(spark, scratch, compact_every):
     # Made-up click messages: one user clicking one ad on one day in batches
     # of 60, 40 and 5 clicks, with one redelivered message and one malformed.
     src, out, ckpt = (os.path.join(scratch, x) for x in ("src", "out", "ckpt"))
@@ -100,7 +102,8 @@ def test_blocklist_feedback_drops_later_batches(spark, scratch):
         "maxFilesPerTrigger", "1").parquet(src)
     blocklist = spark.createDataFrame([], "user_id bigint, listed_at timestamp, reason string")
     url = derby_memory_url(f"ads{os.getpid()}{abs(hash(scratch))}")
-    counts = ad_stream.run_realtime_job(spark, msgs, blocklist, out, ckpt, url, threshold=100)
+    counts = ad_stream.run_realtime_job(spark, msgs, blocklist, out, ckpt, url, threshold=100,
+                                        compact_every=compact_every)
     assert [r.clicks for r in counts.collect()] == [100]
     flags = scan_jdbc(spark, url, "black_list").collect()
     assert [(r.user_id, int(r.batch_id), int(r.clicks)) for r in flags] == [(7, 1, 100)]
