@@ -432,11 +432,13 @@ def task_top_categories(rows: DataFrame, kept: DataFrame, n: int = 10) -> DataFr
     )
 
 
-def task_length_shares(lengths: DataFrame, task_ids: DataFrame) -> DataFrame:
+def task_length_shares(lengths: DataFrame, task_ids: DataFrame, tasks_at_most: int | None = None) -> DataFrame:
     """Per task, sessions in every visit-length and step-length bucket and
     their share of the task's kept sessions (NULL when it keeps none). One
     aggregate per task counts all buckets; tasks without kept sessions still
-    get every bucket, with 0 sessions."""
+    get every bucket, with 0 sessions. The per-task counts, one row per task,
+    are broadcast to the task list (uncounted when ``tasks_at_most`` bounds
+    it)."""
     kinds = [
         ("visit_length", "visit_length", VISIT_BUCKETS, False),
         ("step_length", "step_length", STEP_BUCKETS, True),
@@ -452,7 +454,7 @@ def task_length_shares(lengths: DataFrame, task_ids: DataFrame) -> DataFrame:
             counts.append(F.count_if(cond).alias(name))
             parts.append((kind, label, name))
     agg = lengths.groupBy("task_id").agg(F.count(F.lit(1)).alias("total"), *counts)
-    full = task_ids.select("task_id").join(agg, "task_id", "left")
+    full = join_dimension(task_ids.select("task_id"), agg, "task_id", "left", rows_at_most=tasks_at_most)
     stack = F.explode(
         F.array(
             *[

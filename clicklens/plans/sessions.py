@@ -308,7 +308,7 @@ def session_aggregate_report(spark: SparkSession, root: str, task_id: int | None
     users = read_table(spark, root, "user_info")
     extra = [F.count(F.lit(1)).alias("step_length"), ops.visit_length_agg().alias("visit_length")]
     lengths = ops.task_session_filter(rows, users, filters, extra, user_filters=scope.user_filters, tasks_at_most=scope.tasks)
-    shares = ops.task_length_shares(lengths, filters)
+    shares = ops.task_length_shares(lengths, filters, tasks_at_most=scope.tasks)
     return shares.select(F.col("task_id").cast("bigint"), "kind", "bucket", "sessions", "ratio")
 
 
