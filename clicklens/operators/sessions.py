@@ -200,17 +200,12 @@ def _choices(text: str | None) -> list[str] | None:
 
 
 def _as_int(text: str | None) -> int | None:
-    try:
-        return int(text) if text not in (None, "") else None
-    except ValueError:
+    """An age bound as Spark casts text to INT: optional spaces and sign
+    around ASCII digits, within INT range; anything else is missing."""
+    if text is None or not re.fullmatch(r"\s*[+-]?[0-9]+\s*", text):
         return None
-
-
-def selects_every_session(p: SessionParams) -> bool:
-    """True when no parameter besides the date range filters sessions."""
-    ages = _as_int(p.start_age) is not None and _as_int(p.end_age) is not None
-    others = [p.professionals, p.cities, p.sex, p.keywords, p.category_ids]
-    return not ages and all(v in (None, "") for v in others)
+    value = int(text)
+    return value if -(2**31) <= value < 2**31 else None
 
 
 def session_filter(

@@ -5,6 +5,7 @@ import json
 import os
 from contextlib import redirect_stdout
 
+import pytest
 from pyspark.sql import functions as F
 
 from clicklens.plans import products as product_plans
@@ -106,3 +107,25 @@ def test_task_reports_prune_partitions_at_run_time(spark, small_root, scratch):
     assert "dynamicpruningexpression" in buf.getvalue()
     flat = session_plans.session_category_report(spark, small_root)
     assert sorted(tuple(r) for r in df.collect()) == sorted(tuple(r) for r in flat.collect())
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_one_plan_agrees_with_per_task_filter(spark, folder):
+    """The one-plan filter against the literal-parameter filter run task by
+    task: two independent ways of selecting the same sessions."""
+    from clicklens.operators import sessions as ops
+    from clicklens.plans.tasks import PARAM_KEYS, report_tasks
+    from clicklens.sources import scan_date_range
+
+    root = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    if not os.path.exists(os.path.join(root, "task.parquet")):
+        pytest.skip("no such tables")
+    acts = read_table(spark, root, "user_visit_action")
+    users = read_table(spark, root, "user_info")
+    want = set()
+    for row in report_tasks(spark, root, "session").collect():
+        p = ops.SessionParams(**{name: row[name] for name, _ in PARAM_KEYS})
+        kept = ops.session_filter(scan_date_range(acts, p.start_date, p.end_date), users, p)
+        want |= {(row["task_id"], r.session_id, r.user_id) for r in kept.collect()}
+    got = {tuple(r) for r in session_plans.session_filter(spark, root).collect()}
+    assert got == want
