@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicklens.functions import digit_id, parse_strict_utc
-from clicklens.operators.relational import join_dimension
+from clicklens.operators.relational import join_dimension, with_position
 
 # Step-length buckets: (label, lowest, highest), both ends inclusive.
 STEP_BUCKETS = [
@@ -260,10 +260,26 @@ def session_filter(
 
 
 def _with_previous_page(actions: DataFrame) -> DataFrame:
+    """Every action with a parsable time as (session_id, from_page, to_page):
+    its page and the page of the session's previous action in (time, page)
+    order (NULL for a session's first action).
+
+    A window over the session would sort each session in one task, and one
+    session may hold a large share of the log. Instead, one range-partitioned
+    global sort numbers the actions, so a long session spans many tasks, and
+    each action meets its predecessor through an equi-join on the unique
+    position, which spreads evenly."""
     ts = parse_strict_utc("action_time")
     timed = actions.select("session_id", "page_id", ts.alias("ts")).where(F.col("ts").isNotNull())
-    w = Window.partitionBy("session_id").orderBy("ts", "page_id")
-    return timed.select("session_id", F.lag("page_id").over(w).alias("from_page"), F.col("page_id").alias("to_page"))
+    numbered = with_position(timed, ["session_id", "ts", "page_id"], "pos").select("pos", "session_id", "page_id")
+    previous = numbered.select(
+        (F.col("pos") + 1).alias("pos"), F.col("session_id").alias("prev_session"), F.col("page_id").alias("prev_page")
+    )
+    return numbered.join(previous, "pos", "left").select(
+        "session_id",
+        F.when(F.col("prev_session") == F.col("session_id"), F.col("prev_page")).alias("from_page"),
+        F.col("page_id").alias("to_page"),
+    )
 
 
 def page_jumps(actions: DataFrame) -> DataFrame:
@@ -277,8 +293,8 @@ def page_conversion(actions: DataFrame, flow: list[int]) -> DataFrame:
     """Conversion along a page flow p1, p2, ..., pn: for each step, the jumps
     from one page straight to the next, and their share of the jumps into the
     step's first page (of all timed visits to p1 for the first step). One
-    window pass orders each session; one global aggregate then counts the
-    visits and every step at once."""
+    global numbering orders the sessions (see ``_with_previous_page``); one
+    global aggregate then counts the visits and every step at once."""
     steps = list(zip(flow, flow[1:]))
     counts = _with_previous_page(actions).agg(
         F.count_if(F.col("to_page") == flow[0]).alias("v"),

@@ -108,3 +108,23 @@ def test_bucketed_action_log_skips_the_session_shuffle(spark, small_root, scratc
 def test_page_conversion_has_no_cross_join(spark, small_root):
     p = plan(sessions.page_conversion(spark, small_root))
     assert "CartesianProduct" not in p and "BroadcastNestedLoopJoin" not in p
+    # No window keyed by session: a long session never sits in one task.
+    assert "windowspecdefinition(session_id" not in p and "lag(" not in p
+
+
+def test_page_jumps_split_a_hot_session(spark):
+    from clicklens.operators import sessions as ops
+
+    # Made-up log: session 1 holds most actions, with repeated times; one
+    # time does not parse and is left out.
+    rows = [(1, (i * 7) % 5 + 1, f"2026-11-01 10:{i // 60:02d}:{i % 60:02d}") for i in range(0, 3000, 2)]
+    rows += [(1, 3, "2026-11-01 10:00:00"), (1, 2, "bad time")]
+    rows += [(s, p, f"2026-11-01 11:00:0{p}") for s in (2, 3) for p in (1, 2, 4)]
+    df = spark.createDataFrame(rows, "session_id bigint, page_id bigint, action_time string").repartition(7)
+    got = sorted(tuple(r) for r in ops.page_jumps(df).collect())
+    want = []
+    timed = sorted((s, t, p) for s, p, t in rows if t != "bad time")
+    for (s1, _, p1), (s2, _, p2) in zip(timed, timed[1:]):
+        if s1 == s2:
+            want.append((s1, p1, p2))
+    assert got == sorted(want)
