@@ -129,3 +129,14 @@ def test_one_plan_agrees_with_per_task_filter(spark, folder):
         want |= {(row["task_id"], r.session_id, r.user_id) for r in kept.collect()}
     got = {tuple(r) for r in session_plans.session_filter(spark, root).collect()}
     assert got == want
+
+
+def test_one_task_pushes_its_date_span_to_the_scan(spark, scratch):
+    root = _root(spark, scratch)
+    df = session_plans.session_category_report(spark, root, task_id=2)
+    buf = io.StringIO()
+    with redirect_stdout(buf):
+        df.explain("formatted")
+    p = buf.getvalue()
+    assert "GreaterThanOrEqual(date,2026-11-02)" in p and "LessThanOrEqual(date,2026-11-03)" in p
+    assert [(r.task_id, r.category_id) for r in df.collect()] == [(2, 5)]
