@@ -412,11 +412,14 @@ def task_session_filter(
 
     profiles = users.select("user_id", "age", "professional", "city", "sex")
     checked = join_dimension(sessions.where(F.col("f_users")), profiles, "user_id", "left")
+    def passes(param: str, test: Column) -> Column:
+        return F.col(param).isNull() | F.coalesce(test, F.lit(False))
+
     ok = (
-        (F.col("f_age_lo").isNull() | F.coalesce(F.col("age").between(F.col("f_age_lo"), F.col("f_age_hi")), F.lit(False)))
-        & (F.col("f_professions").isNull() | F.coalesce(F.array_contains("f_professions", F.col("professional")), F.lit(False)))
-        & (F.col("f_cities").isNull() | F.coalesce(F.array_contains("f_cities", F.col("city")), F.lit(False)))
-        & (F.col("f_sex").isNull() | F.coalesce(F.col("sex") == F.col("f_sex"), F.lit(False)))
+        passes("f_age_lo", F.col("age").between(F.col("f_age_lo"), F.col("f_age_hi")))
+        & passes("f_professions", F.array_contains("f_professions", F.col("professional")))
+        & passes("f_cities", F.array_contains("f_cities", F.col("city")))
+        & passes("f_sex", F.col("sex") == F.col("f_sex"))
     )
     return checked.where(ok).select(*out).unionByName(sessions.where(~F.col("f_users")).select(*out))
 
@@ -428,7 +431,8 @@ def task_top_categories(rows: DataFrame, kept: DataFrame, n: int = 10) -> DataFr
     cut is a window rank that Spark limits per partition before the shuffle."""
     roles = category_roles(rows, keep=["task_id", "session_id", "f_all"])
     every = roles.where(F.col("f_all"))
-    chosen = roles.where(~F.col("f_all")).join(kept.select("task_id", "session_id"), ["task_id", "session_id"], "left_semi")
+    keys = ["task_id", "session_id"]
+    chosen = roles.where(~F.col("f_all")).join(kept.select(*keys), keys, "left_semi")
     counts = every.unionByName(chosen).groupBy("task_id", "category_id").agg(
         F.count_if(F.col("role") == "click").alias("click_count"),
         F.count_if(F.col("role") == "order").alias("order_count"),

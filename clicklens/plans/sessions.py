@@ -287,7 +287,9 @@ def session_filter(spark: SparkSession, root: str, task_id: int | None = None) -
     """Kept sessions of every session task (or of ``task_id``)."""
     filters, scope, rows = _session_tasks(spark, root, task_id)
     users = read_table(spark, root, "user_info")
-    kept = ops.task_session_filter(rows, users, filters, user_filters=scope.user_filters, tasks_at_most=scope.tasks)
+    kept = ops.task_session_filter(
+        rows, users, filters, user_filters=scope.user_filters, tasks_at_most=scope.tasks
+    )
     return kept.select(F.col("task_id").cast("bigint"), "session_id", "user_id")
 
 
@@ -296,7 +298,9 @@ def session_category_report(spark: SparkSession, root: str, task_id: int | None
     sessions. All tasks share one scan of the days they ask for."""
     filters, scope, rows = _session_tasks(spark, root, task_id)
     users = read_table(spark, root, "user_info")
-    kept = ops.task_session_filter(rows.where(~F.col("f_all")), users, filters, user_filters=scope.user_filters, tasks_at_most=scope.tasks)
+    kept = ops.task_session_filter(
+        rows.where(~F.col("f_all")), users, filters, user_filters=scope.user_filters, tasks_at_most=scope.tasks
+    )
     ranked = ops.task_top_categories(rows, kept, 10)
     return ranked.select(F.col("task_id").cast("bigint"), *ranked.columns[1:])
 
@@ -307,7 +311,9 @@ def session_aggregate_report(spark: SparkSession, root: str, task_id: int | None
     filters, scope, rows = _session_tasks(spark, root, task_id)
     users = read_table(spark, root, "user_info")
     extra = [F.count(F.lit(1)).alias("step_length"), ops.visit_length_agg().alias("visit_length")]
-    lengths = ops.task_session_filter(rows, users, filters, extra, user_filters=scope.user_filters, tasks_at_most=scope.tasks)
+    lengths = ops.task_session_filter(
+        rows, users, filters, extra, user_filters=scope.user_filters, tasks_at_most=scope.tasks
+    )
     shares = ops.task_length_shares(lengths, filters, tasks_at_most=scope.tasks)
     return shares.select(F.col("task_id").cast("bigint"), "kind", "bucket", "sessions", "ratio")
 
