@@ -9,6 +9,7 @@ name a place in the sample, wins.
 
 from __future__ import annotations
 
+import uuid
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 
 from clicklens.llm.chars import code_points, folds, letters
 from clicklens.llm.tokens import batches_by_size
+from clicklens.llm.workers import held
 from clicklens.sources.tables import read_table
 
 UNKNOWN = "und"
@@ -163,11 +165,13 @@ def language_of(spark: SparkSession, languages: Languages, text: Column) -> Colu
     """A struct ``lang_pred, score`` for each text. Null texts and texts without
     letters give ``und`` and 0."""
     shared = spark.sparkContext.broadcast(languages)  # bounded by the samples' size
+    model = uuid.uuid4().hex
 
     @F.pandas_udf("lang_pred string, score double")
     def predict(series: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        known = held(model, lambda: shared.value)
         for texts in series:
-            found = [x for group in batches_by_size(texts.fillna("")) for x in shared.value.predict(group)]
+            found = [x for group in batches_by_size(texts.fillna("")) for x in known.predict(group)]
             yield pd.DataFrame(found, columns=["lang_pred", "score"])
 
     return predict(text)

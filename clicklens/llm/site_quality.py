@@ -9,6 +9,7 @@ less sites differ (empirical Bayes).
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 from operator import eq
@@ -18,6 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clicklens.llm.workers import held
 from clicklens.sources.tables import read_table
 
 PAIRS = 1024
@@ -126,11 +128,13 @@ def score_documents(
     known = labels.where(F.col(id_column).isNotNull() & F.col("quality").isNotNull())
     known = known.groupBy(id_column).agg(F.max("quality").cast("int").alias("good"))
     evidence = docs.sparkSession.sparkContext.broadcast(fit_evidence(docs, known, sample_rows, id_column))
+    model = uuid.uuid4().hex
 
     @F.pandas_udf("double")
     def score(series: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        known = held(model, lambda: evidence.value)
         for texts in series:
-            yield pd.Series([evidence.value.score(t) for t in texts], dtype=float)
+            yield pd.Series([known.score(t) for t in texts], dtype=float)
 
     host, path = F.coalesce(F.col(host_column).cast("string"), F.lit("")), F.coalesce(F.col(path_column).cast("string"), F.lit(""))
     places = docs.select(id_column, host.alias("site_host"), path.alias("site_path")).join(known, id_column)

@@ -14,6 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 from clicklens.llm.tokens import batches_by_size, token_ids, tokenizer_file
+from clicklens.llm.workers import held
 from clicklens.sources.tables import read_table
 
 LONG_TEXT = 50_000
@@ -63,13 +64,10 @@ class IdCounter:
         return [len(x) // 4 for group in batches_by_size(texts) for x in self.ids.encode(group)]
 
 
-_COUNTERS: dict[str, PieceCounter | IdCounter] = {}
-
-
 def counter(path: str) -> PieceCounter | IdCounter:
-    if path not in _COUNTERS:
-        _COUNTERS[path] = (PieceCounter if path.endswith(".model") else IdCounter)(path)
-    return _COUNTERS[path]
+    if path.endswith(".model"):
+        return held(("piece counts", path), lambda: PieceCounter(path))
+    return IdCounter(path)
 
 
 def count_tokens(

@@ -14,6 +14,8 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 
+from clicklens.llm.workers import held
+
 # A byte-level split pattern puts a space in front of a visible character at
 # the start of a new token, whatever stands before it.
 SAFE_CUT = re.compile(r"(?= \S)")
@@ -129,11 +131,6 @@ class TokenIds:
         ]
 
 
-_LOADED: dict[str, TokenIds] = {}
-
-
 def token_ids(path: str) -> TokenIds:
-    """The encoder for ``path``, loaded once per Python process."""
-    if path not in _LOADED:
-        _LOADED[path] = TokenIds(path)
-    return _LOADED[path]
+    """The encoder for ``path``, kept with its known pieces between tasks."""
+    return held(("token ids", path), lambda: TokenIds(path))
