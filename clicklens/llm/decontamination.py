@@ -9,6 +9,7 @@ many are aligned, within the band, to measure the edits.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -18,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicklens.llm.chars import code_points, folds
+from clicklens.llm.workers import held
 from clicklens.sources.tables import read_table
 
 Q = 12
@@ -165,9 +167,10 @@ def find_passages(
         rows = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).toPandas()
         index = spark.sparkContext.broadcast(PassageIndex.build(rows, edits, longest))
 
-        def run(batches: Iterator[pd.DataFrame], index=index) -> Iterator[pd.DataFrame]:
+        def run(batches: Iterator[pd.DataFrame], index=index, name=uuid.uuid4().hex) -> Iterator[pd.DataFrame]:
+            find = held(name, lambda: index.value).find
             for batch in batches:
-                out = [(i, *hit) for i, text in zip(batch["id"], batch["text"]) for hit in index.value.find(text)]
+                out = [(i, *hit) for i, text in zip(batch["id"], batch["text"]) for hit in find(text)]
                 yield pd.DataFrame(out, columns=[id_column, item_column, "start", "end", "edits"])
 
         own = texts.mapInPandas(run, schema)

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clicklens.llm.tables import written
-from clicklens.llm.tokens import batches_by_size, token_ids, tokenizer_file
+from clicklens.llm.tokens import CACHED_BYTES, batches_by_size, token_ids, tokenizer_file
 from clicklens.sources.tables import read_table
 
 
@@ -126,7 +126,8 @@ def plan_rows(counts: np.ndarray) -> list[tuple[int, int, int, int, int, int]]:
 
 
 def token_pieces(
-    docs: DataFrame, tokenizer: str, capacity: int, end_id: int, id_column: str, text_column: str
+    docs: DataFrame, tokenizer: str, capacity: int, end_id: int, id_column: str, text_column: str,
+    cached_bytes: int = CACHED_BYTES,
 ) -> DataFrame:
     """Every document as pieces of at most ``capacity`` tokens, each numbered
     among the pieces of its length in its partition."""
@@ -136,7 +137,7 @@ def token_pieces(
     names = [id_column, "piece", "start", "length", "tokens", "part", "part_rank"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = token_ids(tokenizer).encode
+        encode = token_ids(tokenizer, cached_bytes).encode
         part = TaskContext.get().partitionId()
         seen = [0] * (capacity + 1)
         for batch in batches:
@@ -169,6 +170,7 @@ def pack_documents(
     end_id: int = 0,
     id_column: str = "doc_id",
     text_column: str = "text",
+    cached_bytes: int = CACHED_BYTES,
 ) -> DataFrame:
     """Pack whole documents, each followed by ``end_id``, into sequences of at
     most ``capacity`` tokens.
@@ -182,9 +184,10 @@ def pack_documents(
     are not read.
 
     The pieces are written once and numbered as they are written. The driver
-    gets one count per length, at most ``capacity`` rows."""
+    gets one count per length, at most ``capacity`` rows. ``cached_bytes`` bounds
+    the known words that each Python worker keeps: fewer take more time."""
     spark = docs.sparkSession
-    pieces = written(token_pieces(docs, tokenizer, capacity, end_id, id_column, text_column), "packing")
+    pieces = written(token_pieces(docs, tokenizer, capacity, end_id, id_column, text_column, cached_bytes), "packing")
     sizes = pieces.groupBy("part", "length").agg(F.count(F.lit(1)).alias("n"))
     counts = np.zeros(capacity + 1, np.int64)
     for length, n in pieces.groupBy("length").count().collect():
@@ -223,9 +226,9 @@ def packed_documents(spark: SparkSession, root: str) -> DataFrame:
     return pack_table(read_table(spark, root, "documents"))
 
 
-def pack_table(docs: DataFrame) -> DataFrame:
+def pack_table(docs: DataFrame, cached_bytes: int = CACHED_BYTES) -> DataFrame:
     """``packed_documents`` for a table at hand."""
-    packed = pack_documents(docs, tokenizer_file("byte_bpe_50k.json"))
+    packed = pack_documents(docs, tokenizer_file("byte_bpe_50k.json"), cached_bytes=cached_bytes)
     return packed.select(
         "doc_id", "piece", "start", "length", F.crc32("tokens").alias("ids_crc32"), "sequence_id", "offset"
     )

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from clicklens.llm.tables import written
+from clicklens.llm.workers import held
 from clicklens.sources.tables import read_table
 
 SEED = 42
@@ -46,8 +47,9 @@ def fingerprints(docs: DataFrame, shingle: int, id_column: str = "doc_id", text_
     kind = rows.schema["id"].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = held("fingerprints", lambda: fingerprint)
         for batch in batches:
-            bits = [fingerprint(text.as_py(), shingle) for text in batch.column(1)]
+            bits = [own(text.as_py(), shingle) for text in batch.column(1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(bits, pa.int64())], ["id", "bits"])
 
     return rows.mapInArrow(run, f"id {kind}, bits bigint")

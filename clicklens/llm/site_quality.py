@@ -19,6 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clicklens.llm.tables import written
 from clicklens.llm.workers import held
 from clicklens.sources.tables import read_table
 
@@ -139,12 +140,15 @@ def score_documents(
     host, path = F.coalesce(F.col(host_column).cast("string"), F.lit("")), F.coalesce(F.col(path_column).cast("string"), F.lit(""))
     places = docs.select(id_column, host.alias("site_host"), path.alias("site_path")).join(known, id_column)
     counts = [F.sum("good").alias("good"), F.count(F.lit(1)).alias("n")]
-    paths = places.groupBy("site_host", "site_path").agg(*counts)
+    # Written, so that the labels are joined once and Spark knows the sites' size.
+    paths = written(places.groupBy("site_host", "site_path").agg(*counts), "sites")
     hosts = paths.groupBy("site_host").agg(F.sum("good").alias("good"), F.sum("n").alias("n"))
     sums = hosts.agg(F.sum("good"), F.sum("n")).first()
     overall = F.lit((sums[0] + 0.5) / (sums[1] + 1) if sums[1] else 0.5)
     hosts = shrunk(hosts, overall).select(F.col("site_host"), F.col("share").alias("host_share"))
-    paths = shrunk(paths.join(hosts, "site_host"), F.col("host_share")).select("site_host", "site_path", F.col("share").alias("path_share"))
+    hosts = written(hosts, "hosts")
+    paths = shrunk(paths.join(hosts, "site_host"), F.col("host_share"))
+    paths = written(paths.select("site_host", "site_path", F.col("share").alias("path_share")), "paths")
     scored = (
         docs.withColumns({"site_host": host, "site_path": path, "evidence": score(F.col("text"))})
         .join(hosts, "site_host", "left")

@@ -48,7 +48,7 @@ class TokenIds:
     special tokens. Special strings inside a text are handled as the library
     handles them by default."""
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, cached_bytes: int = CACHED_BYTES):
         from tokenizers import Tokenizer
 
         with open(path, encoding="utf-8") as f:
@@ -74,7 +74,7 @@ class TokenIds:
                 self.token_bytes[i] = len(token)
         self.first: dict[str, bytes] = {}
         self.later: dict[str, bytes] = {}
-        self.held = 0
+        self.held, self.cached_bytes = 0, cached_bytes
 
     def whole(self, text: str) -> bytes:
         ids = self.tokenizer.encode(text, add_special_tokens=False).ids
@@ -98,10 +98,10 @@ class TokenIds:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text, as bytes. Memory for known pieces is bounded by
-        forgetting all of them when they pass ``CACHED_BYTES``."""
+        forgetting all of them when they pass ``cached_bytes``."""
         if not self.cuts:
             return [self.whole(t) for t in texts]
-        if self.held > CACHED_BYTES:
+        if self.held > self.cached_bytes:
             self.first, self.later, self.held = {}, {}, 0
         cut: list[list[str] | None] = []
         starts: set[str] = set()
@@ -131,6 +131,6 @@ class TokenIds:
         ]
 
 
-def token_ids(path: str) -> TokenIds:
+def token_ids(path: str, cached_bytes: int = CACHED_BYTES) -> TokenIds:
     """The encoder for ``path``, kept with its known pieces between tasks."""
-    return held(("token ids", path), lambda: TokenIds(path))
+    return held(("token ids", path), lambda: TokenIds(path, cached_bytes))

@@ -5,6 +5,8 @@ from __future__ import annotations
 from collections.abc import Callable, Hashable
 from typing import Any
 
+import pyarrow as pa
+
 _HELD: dict[Hashable, Any] = {}
 
 
@@ -14,5 +16,6 @@ def held(key: Hashable, make: Callable[[], Any]) -> Any:
     asks for another object frees the one held before."""
     if key not in _HELD:
         _HELD.clear()
+        pa.default_memory_pool().release_unused()
         _HELD[key] = make()
     return _HELD[key]

@@ -34,8 +34,9 @@ def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack what is left into training sequences."""
-    return packing.pack_table(docs)
+    """Pack what is left into training sequences. Its workers also hold what the
+    stages before left in memory, so they keep few known words."""
+    return packing.pack_table(docs, cached_bytes=30_000_000)
 
 
 STAGES = [
