@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 CELL = ["row_key", "family", "qualifier"]
 VERSION = CELL + ["ts"]
 COLUMNS = ["row_key", "family", "qualifier", "ts", "value"]
-LINE = r"^([^\t]*)\t([^\t]*)\t([^\t]*)\t(.*)\t(-?[0-9]+)\z"
+LINE = r"(?s)^([^\t]*)\t([^\t]*)\t([^\t]*)\t(.*)\t(-?[0-9]+)\z"
 
 
 def parse_cell_lines(lines: DataFrame, col: str = "line") -> DataFrame:

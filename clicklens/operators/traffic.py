@@ -15,28 +15,26 @@ from clicklens.operators.relational import with_position
 
 MIN_FIELDS = 9
 
-# A valid record as one anchored pattern: field 1, the phone, at least
-# MIN_FIELDS - 5 middle fields, the digit up and down counts, a non-empty last
-# field and any trailing tabs. One regex test per line replaces splitting,
-# trimming and indexing, which the optimizer would otherwise re-evaluate for
-# every predicate and column.
-RECORD = (
-    r"^[^\t]*\t([^\t]*)\t(?:[^\t]*\t){" + str(MIN_FIELDS - 5) + r",}([0-9]+)\t([0-9]+)\t[^\t]+\t*\z"
-)
+# The end of a valid record: the up and down counts, a non-empty last field and
+# any trailing tabs. The fields before are only counted, by their tabs, so that a
+# line may have any number of them.
+ENDING = r"\t([0-9]+)\t([0-9]+)\t[^\t]+\t*\z"
 
 
 def _valid():
-    up = F.regexp_extract("line", RECORD, 2).try_cast("bigint")
-    down = F.regexp_extract("line", RECORD, 3).try_cast("bigint")
-    return F.coalesce(F.col("line").rlike(RECORD), F.lit(False)) & up.isNotNull() & down.isNotNull()
+    up = F.regexp_extract("line", ENDING, 1).try_cast("bigint")
+    down = F.regexp_extract("line", ENDING, 2).try_cast("bigint")
+    trimmed = F.rtrim("line", F.lit("\t"))
+    tabs = F.length(trimmed) - F.length(F.replace(trimmed, F.lit("\t"), F.lit("")))
+    return F.coalesce((tabs >= MIN_FIELDS - 1) & up.isNotNull() & down.isNotNull(), F.lit(False))
 
 
 def flow_records(lines: DataFrame) -> DataFrame:
     """Valid records as (phone, up, down), one per line, repeats kept."""
     return lines.where(_valid()).select(
-        F.regexp_extract("line", RECORD, 1).alias("phone"),
-        F.regexp_extract("line", RECORD, 2).cast("bigint").alias("up"),
-        F.regexp_extract("line", RECORD, 3).cast("bigint").alias("down"),
+        F.get(F.split("line", "\t", 3), 1).alias("phone"),
+        F.regexp_extract("line", ENDING, 1).cast("bigint").alias("up"),
+        F.regexp_extract("line", ENDING, 2).cast("bigint").alias("down"),
     )
 
 

@@ -173,7 +173,7 @@ def word_count_job(spark: SparkSession, root: str) -> DataFrame:
     counts = wordcount.word_count(_table(spark, root, "text_lines"), "line", ",")
     sink_delimited(counts, out, "\t", "errorifexists")
     back = spark.read.text(out)
-    pattern = r"^(.*)\t([0-9]+)\z"
+    pattern = r"(?s)^(.*)\t([0-9]+)\z"
     return back.select(
         F.regexp_extract("value", pattern, 1).alias("word"),
         F.regexp_extract("value", pattern, 2).cast("bigint").alias("count"),
@@ -270,12 +270,13 @@ def course_top3_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sink_partitioned_job(spark: SparkSession, root: str) -> DataFrame:
-    """Score averages written with one folder per course, read back."""
+    """Score averages written with one folder per course, read back. Folder
+    names can't hold every text, so the files keep the course too."""
     avgs = scores.score_averages(_table(spark, root, "course_scores"), ["file_name", "line_no"])
     out = work_dir(spark, "sink_partitioned")
-    sink_partitioned(avgs, out, "course")
+    sink_partitioned(avgs.withColumn("course_text", F.col("course")), out, "course")
     back = spark.read.option("basePath", out).parquet(out)
-    return back.select("file_name", "line_no", F.col("course").cast("string"), "name", "avg_score")
+    return back.select("file_name", "line_no", F.col("course_text").alias("course"), "name", "avg_score")
 
 
 def movie_reduce_join_job(spark: SparkSession, root: str) -> DataFrame:

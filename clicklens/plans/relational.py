@@ -87,13 +87,10 @@ def join_inner(spark: SparkSession, root: str) -> DataFrame:
 
 
 def join_cross(spark: SparkSession, root: str) -> DataFrame:
-    """Every city paired with every report task: a product of two small
-    control tables, with the task table broadcast after a size check."""
+    """Every city paired with every report task, whatever their numbers."""
     cities = read_table(spark, root, "city_info").select("city_id", "city_name")
     tasks = read_table(spark, root, "task").select("task_id", "task_name")
-    if not relational.fits_broadcast(tasks):
-        raise ValueError("task table too large to pair with every city")
-    return cities.crossJoin(F.broadcast(tasks))
+    return cities.crossJoin(tasks)
 
 
 def distinct_rows(spark: SparkSession, root: str) -> DataFrame:

@@ -20,8 +20,9 @@ def sink_delimited(df: DataFrame, path: str, sep: str = "\t", mode: str = "error
 def sink_partitioned(df: DataFrame, path: str, key: str, mode: str = "errorifexists") -> None:
     """One output folder per value of ``key`` (any value, not a fixed list).
 
-    Rows are clustered by the key first so each task writes few files."""
-    df.repartition(key).write.mode(mode).partitionBy(key).parquet(path)
+    Rows are clustered by the key first so each task writes few files; a value
+    with very many rows is dealt over several tasks."""
+    df.hint("rebalance", F.col(key)).write.mode(mode).partitionBy(key).parquet(path)
 
 
 def table_load_delimited(

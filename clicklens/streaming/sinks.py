@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clicklens.sources.jdbc import write_jdbc
+from clicklens.streaming.sources import path_exists
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
@@ -22,7 +23,7 @@ def write_batch_by(df: DataFrame, path: str, batch_id: int, key: str) -> None:
     overwrite replaces only this batch's folders, so a replay is harmless."""
     (
         df.withColumn("batch_id", F.lit(batch_id))
-        .repartition(key)
+        .hint("rebalance", F.col(key))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(key, "batch_id")
@@ -65,14 +66,12 @@ def run_available(
 
 
 def read_batches(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    """All batches written under ``path``, with their ``batch_id``."""
-    reader = spark.read.option("basePath", path)
-    try:
-        return reader.parquet(f"{path}/batch_id=*")
-    except Exception:
-        if schema is None:
-            raise
+    """All batches written under ``path``, with their ``batch_id``. With a
+    ``schema``, a folder that no batch has been written to is an empty table;
+    files that can't be read always raise."""
+    if schema is not None and not path_exists(spark, path):
         return spark.createDataFrame([], schema + ", batch_id int")
+    return spark.read.option("basePath", path).parquet(f"{path}/batch_id=*")
 
 
 def read_latest(spark: SparkSession, path: str, keys: list[str], schema: str | None = None) -> DataFrame:
