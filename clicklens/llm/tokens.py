@@ -21,6 +21,7 @@ from clicklens.llm.workers import held
 SAFE_CUT = re.compile(r"(?= \S)")
 SPACE_BEFORE_SPACE = re.compile(r" (?:\s|\Z)")
 CACHED_BYTES = 200_000_000
+PIECES_AT_ONCE = 8192
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -122,8 +123,9 @@ class TokenIds:
         new -= self.later.keys()
         if starts:
             self._learn(sorted(starts), self.first, "")
-        if new:
-            self._learn(list(new), self.later, " ")
+        learn = list(new)
+        for a in range(0, len(learn), PIECES_AT_ONCE):  # the library needs much memory for a long text
+            self._learn(learn[a : a + PIECES_AT_ONCE], self.later, " ")
         later = self.later.__getitem__
         return [
             self.whole(text) if words is None else self.first[words[0]] + b"".join(map(later, words[1:]))
