@@ -12,7 +12,7 @@ that could be read as such a mark, a backslash keeps its characters apart.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicklens.llm.tokens import token_ids, tokenizer_file
+from clicklens.llm.tokens import batches_by_size, token_ids, tokenizer_file
 from clicklens.sources.tables import read_table, work_dir
 
 END = "<|end|>"
@@ -42,6 +42,11 @@ def read_turns(formatted: str) -> list[tuple[str, str]]:
     return [(unescaped(role), unescaped(text)) for role, text in TURN.findall(formatted)]
 
 
+def common_turns(one: Sequence[str], other: Sequence[str]) -> int:
+    """How many turns two conversations share from their start on."""
+    return next((i for i, (a, b) in enumerate(zip(one, other)) if a != b), min(len(one), len(other)))
+
+
 SPAN = "array<struct<begin:bigint,end:bigint>>"
 TURNS = (
     "struct<turn_no:int,depth:int,begin:bigint,end:bigint,position:bigint,"
@@ -77,13 +82,20 @@ def write_conversations(
 
     def emit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         ids, part = token_ids(tokenizer), TaskContext.get().partitionId()
-        last: list[str] = []
+        last: Sequence[str] = []
         stack: list[tuple[int, int, int, int]] = []  # turn_no, begin, end, position
         count = at = 0
         for batch in batches:
             out = []
-            for tree_key, keys_of, turns_of in zip(batch["tree_key"], batch["keys"], batch["turns"]):
-                same = next((i for i, (a, b) in enumerate(zip(last, keys_of)) if a != b), min(len(last), len(keys_of)))
+            shared = [common_turns(a, b) for a, b in zip([last, *batch["keys"]], batch["keys"])]
+            texts = (
+                text
+                for same, turns_of in zip(shared, batch["turns"])
+                for t in turns_of[same:]
+                for text in (f"<|{escaped(t['role'])}|>", escaped(t["text"]), END)
+            )
+            encoded = (p for group in batches_by_size(texts) for p in ids.encode(group))
+            for tree_key, same, turns_of in zip(batch["tree_key"], shared, batch["turns"]):
                 del stack[same:]
                 spans: list[list[int]] = []
                 for _, a, b, _ in stack:
@@ -93,7 +105,7 @@ def write_conversations(
                         spans.append([a, b])
                 new = []
                 for depth, t in enumerate(turns_of[same:], same):
-                    pieces = ids.encode([f"<|{escaped(t['role'])}|>", escaped(t["text"]), END])
+                    pieces = [next(encoded) for _ in range(3)]
                     head, body, tail = (len(p) // 4 for p in pieces)
                     position = stack[-1][3] + stack[-1][2] - stack[-1][1] if stack else 0
                     loss = (at + head, at + head + body) if t["role"] == trained_role else (at, at)
@@ -106,9 +118,10 @@ def write_conversations(
                         spans.append([at, end])
                     stack.append((count, at, end, position))
                     count, at = count + 1, end
-                last = list(keys_of)
                 names = ("turn_no", "depth", "begin", "end", "position", "attends", "loss_begin", "loss_end", "tokens")
                 out.append((tree_key, part, [s[0] for s in stack], [dict(zip(names, n)) for n in new]))
+            if len(batch):
+                last = batch["keys"].iloc[-1]
             yield pd.DataFrame(out, columns=["tree_key", "part", "path", "turns"])
 
     trees = whole.select("tree_key", "keys", F.transform("turns", lambda t: F.struct(t["role"], t["text"])).alias("turns"))
@@ -136,7 +149,8 @@ def read_conversations(spark: SparkSession, path: str, tokenizer: str) -> tuple[
             for tree_key, own in zip(batch["tree_key"], batch["steps"]):
                 ids = [np.frombuffer(s["tokens"], "<u4") for s in own]
                 text = decode(np.concatenate(ids).tolist(), skip_special_tokens=False)
-                trained = [unescaped(decode(i[s["a"] : s["b"]].tolist(), skip_special_tokens=False)) for i, s in zip(ids, own)]
+                masked = [i[s["a"] : s["b"]].tolist() for i, s in zip(ids, own) if s["a"] < s["b"]]
+                trained = [unescaped(decode(m, skip_special_tokens=False)) for m in masked]
                 out.append((tree_key, text, "".join(trained)))
             yield pd.DataFrame(out, columns=["tree_key", "formatted", "trained"])
 
