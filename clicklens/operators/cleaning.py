@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from clicklens.functions import (
     ACTION_TIME_FORMAT,
+    digit_id,
     kv_lookup,
     kv_replace_first,
     parse_action_time,
@@ -40,6 +41,22 @@ def normalize_times(actions: DataFrame) -> DataFrame:
     )
 
 
+ACTION_IDS = [f"{step}_{thing}_id" for step in ("click", "order", "pay") for thing in ("category", "product")]
+
+
+def typed_actions(actions: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The action log with typed times and ids, each different row once, and
+    the rows whose time can't be read, as they came. ``date`` becomes the UTC
+    day of the action, so a row that was loaded late lands in its own day."""
+    timed = actions.withColumn("action_ts", parse_action_time("action_time"))
+    day = F.date_from_unix_date(F.floor(F.unix_micros("action_ts") / F.lit(86_400_000_000)).cast("int"))
+    typed = timed.where("action_ts is not null").select(
+        day.alias("date"), "user_id", "session_id", "page_id", "action_ts", "city_id", "search_keywords",
+        *[digit_id(c).alias(c) for c in ACTION_IDS],
+    )
+    return typed.distinct(), timed.where("action_ts is null").select(actions.columns)
+
+
 def _wall_clock(col: str):
     """The strictly parsed text as a zone-free timestamp, so formatting it
     does not depend on the session time zone."""

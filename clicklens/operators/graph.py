@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # A friend's owners are split into buckets so that one join cell handles at
@@ -48,3 +48,28 @@ def common_friends(edges: DataFrame, cell_owners: int = PAIR_CELL_OWNERS) -> Dat
     right = salted.select("friend", F.col("owner").alias("user_b"), others.alias("ba"), F.col("b").alias("bb"))
     pairs = left.join(right, ["friend", "ba", "bb"]).where(F.col("user_a") < F.col("user_b"))
     return pairs.groupBy("user_a", "user_b").agg(F.array_sort(F.collect_list("friend")).alias("friends"))
+
+
+def friend_suggestions(edges: DataFrame, top: int = 10, cell_owners: int = PAIR_CELL_OWNERS) -> DataFrame:
+    """For each user, the ``top`` others listed by the most of their friends
+    and not by themselves; ties in order of the name.
+
+    A friend listed by many owners has them dealt into buckets of about
+    ``cell_owners``, each joined to that friend's own list, so that no task
+    meets all owners of a widely listed friend."""
+    degree = edges.groupBy("friend").agg(F.ceil(F.count(F.lit(1)) / F.lit(cell_owners)).cast("int").alias("buckets"))
+    owners = edges.join(degree, "friend").select(
+        F.col("owner").alias("user"), "friend", F.pmod(F.xxhash64("owner"), "buckets").cast("int").alias("bucket")
+    )
+    lists = edges.select(F.col("owner").alias("friend"), F.col("friend").alias("suggested")).join(degree, "friend")
+    lists = lists.select("friend", "suggested", F.explode(F.sequence(F.lit(0), F.col("buckets") - 1)).alias("bucket"))
+    via = (
+        owners.join(lists, ["friend", "bucket"])
+        .where(F.col("user") != F.col("suggested"))
+        .groupBy("user", "suggested")
+        .agg(F.count(F.lit(1)).alias("via"))
+    )
+    listed = edges.select(F.col("owner").alias("user"), F.col("friend").alias("suggested"))
+    rank = F.row_number().over(Window.partitionBy("user").orderBy(F.desc("via"), "suggested"))
+    unlisted = via.join(listed, ["user", "suggested"], "left_anti").withColumn("rank", rank)
+    return unlisted.where(F.col("rank") <= top).select("user", "rank", "suggested", "via")

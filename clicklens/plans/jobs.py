@@ -165,6 +165,28 @@ GROUP BY a.owner, b.owner
 """
 
 
+FRIEND_SUGGESTION_SQL = f"""
+WITH {_FRIEND_EDGES_SQL},
+v AS (
+    SELECT a.owner AS user, b.friend AS suggested, count(*) AS via
+    FROM e a JOIN e b ON a.friend = b.owner AND a.owner <> b.friend
+    GROUP BY a.owner, b.friend
+)
+SELECT user, CAST(row_number() OVER w AS INTEGER) AS rank, suggested, via
+FROM v ANTI JOIN e ON v.user = e.owner AND v.suggested = e.friend
+WINDOW w AS (PARTITION BY user ORDER BY via DESC, suggested) QUALIFY row_number() OVER w <= 10
+"""
+
+WORD_INDEX_SQL = """
+WITH w AS (
+    SELECT word, file_path, count(*) AS count
+    FROM text_lines, unnest(regexp_split_to_array(line, '[, \\n\\r]+')) AS t(word)
+    WHERE word <> '' GROUP BY word, file_path
+)
+SELECT word, file_path, count, count(*) OVER (PARTITION BY word) AS files FROM w
+"""
+
+
 def word_count_job(spark: SparkSession, root: str) -> DataFrame:
     """Count comma-separated tokens over all text lines and write
     ``word TAB count`` lines to a new output folder; returns the counts read
@@ -212,7 +234,7 @@ def flow_sort_job(spark: SparkSession, root: str) -> DataFrame:
     totals = traffic.traffic_totals(traffic.flow_records(_table(spark, root, "flow_log")))
     ordered = traffic.traffic_sorted(totals)
     out = work_dir(spark, "flow_sort")
-    sink_delimited(ordered.orderBy("position"), out, "\t", "errorifexists")
+    sink_delimited(ordered, out, "\t", "errorifexists")
     f = F.split(F.col("value"), "\t", -1)
     return spark.read.text(out).select(
         F.get(f, 0).cast("bigint").alias("position"),
@@ -305,3 +327,8 @@ def invert_adjacency(spark: SparkSession, root: str) -> DataFrame:
 
 def common_friends_job(spark: SparkSession, root: str) -> DataFrame:
     return graph.common_friends(graph.friend_edges(_table(spark, root, "friend_lists")))
+
+
+def friend_suggestion_job(spark: SparkSession, root: str) -> DataFrame:
+    """Ten people each user may know."""
+    return graph.friend_suggestions(graph.friend_edges(_table(spark, root, "friend_lists")))

@@ -21,6 +21,12 @@ def scan_text(spark: SparkSession, path: str, recursive: bool = True) -> DataFra
     )
 
 
+def scan_text_by_folder(spark: SparkSession, path: str, key: str) -> DataFrame:
+    """Lines of text files that lie in folders named ``key=<value>``, with that
+    value as text. Lines end at line feeds only."""
+    return spark.read.schema(f"line string, `{key}` string").option("lineSep", "\n").text(path)
+
+
 def scan_delimited(
     spark: SparkSession,
     path: str,

@@ -2,10 +2,15 @@
 
 import pytest
 
-from clicklens.plans import ads, cells, cleaning, jobs, products, relational, sessions, streams
+from clicklens.plans import ads, audience, cells, cleaning, jobs, products, relational, sessions, streams
 from tests.oracle import assert_same, duck
 
 CASES = [
+    (audience.action_log_load_job, audience.ACTION_LOG_LOAD_SQL),
+    (audience.category_funnel_job, audience.CATEGORY_FUNNEL_SQL),
+    (audience.daily_hot_keywords_job, audience.DAILY_HOT_KEYWORDS_SQL),
+    (audience.user_retention_job, audience.USER_RETENTION_SQL),
+    (jobs.friend_suggestion_job, jobs.FRIEND_SUGGESTION_SQL),
     (sessions.top_categories, sessions.TOP_CATEGORIES_SQL),
     (sessions.category_action_counts, sessions.CATEGORY_ACTION_COUNTS_SQL),
     (sessions.category_universe, sessions.CATEGORY_UNIVERSE_SQL),
@@ -103,6 +108,11 @@ def test_matches_sql(spark, small_root, con, job, sql):
     (sessions.session_category_report, sessions.SESSION_CATEGORY_REPORT_SQL),
     (sessions.session_aggregate_report, sessions.SESSION_AGGREGATE_REPORT_SQL),
     (products.area_top3_product_report, products.AREA_TOP3_PRODUCT_REPORT_SQL),
+    (audience.action_log_load_job, audience.ACTION_LOG_LOAD_SQL),
+    (audience.category_funnel_job, audience.CATEGORY_FUNNEL_SQL),
+    (audience.daily_hot_keywords_job, audience.DAILY_HOT_KEYWORDS_SQL),
+    (audience.user_retention_job, audience.USER_RETENTION_SQL),
+    (jobs.friend_suggestion_job, jobs.FRIEND_SUGGESTION_SQL),
 ], ids=lambda x: getattr(x, "__name__", "sql"))
 def test_matches_sql_on_odd_rows(spark, job, sql):
     import os
