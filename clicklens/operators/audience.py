@@ -60,7 +60,6 @@ def category_funnel(actions: DataFrame) -> DataFrame:
     )
 
 
-@F.pandas_udf("string")
 def composed(texts: pd.Series) -> pd.Series:
     """Composed Unicode form, which Spark has no function for."""
     return texts.map(lambda t: unicodedata.normalize("NFC", t), na_action="ignore")
@@ -78,7 +77,7 @@ def daily_hot_keywords(actions: DataFrame, top: int = 10) -> DataFrame:
     searched = searched.select("day", "user_id", F.lower(F.trim("part")).alias("part"))
     searched = searched.where("day is not null and part != ''").distinct()
     users = (
-        searched.select("day", "user_id", composed("part").alias("keyword"))
+        searched.select("day", "user_id", F.pandas_udf(composed, "string")("part").alias("keyword"))
         .distinct()
         .groupBy("day", "keyword")
         .agg(F.count("user_id").alias("users"))
