@@ -32,10 +32,10 @@ def common_friends(edges: DataFrame, cell_owners: int = PAIR_CELL_OWNERS) -> Dat
 
     Pairs come from a self-join on the friend. A friend listed by d owners
     yields d(d-1)/2 pairs, so its owners are hashed into s = ceil(d /
-    cell_owners) buckets and the join key is (friend, bucket of a, bucket of
-    b): each of the s*s cells is its own join key, spread over tasks, and
-    every unordered pair meets in exactly one cell orientation that passes
-    a < b. Friends listed by few owners get s = 1 and join plainly."""
+    cell_owners) buckets and the join key is (friend, lower bucket, higher
+    bucket): each of the s(s+1)/2 cells is its own join key, spread over tasks,
+    and every pair meets in one cell only. Friends listed by few owners get
+    s = 1 and join plainly."""
     degree = edges.groupBy("friend").agg(F.count(F.lit(1)).alias("d"))
     salted = edges.join(degree, "friend").select(
         "friend",
@@ -43,10 +43,11 @@ def common_friends(edges: DataFrame, cell_owners: int = PAIR_CELL_OWNERS) -> Dat
         F.greatest(F.lit(1), F.ceil(F.col("d") / F.lit(cell_owners))).cast("int").alias("s"),
     )
     salted = salted.withColumn("b", F.pmod(F.xxhash64("owner"), F.col("s")).cast("int"))
-    others = F.explode(F.sequence(F.lit(0), F.col("s") - 1))
-    left = salted.select("friend", F.col("owner").alias("user_a"), F.col("b").alias("ba"), others.alias("bb"))
-    right = salted.select("friend", F.col("owner").alias("user_b"), others.alias("ba"), F.col("b").alias("bb"))
-    pairs = left.join(right, ["friend", "ba", "bb"]).where(F.col("user_a") < F.col("user_b"))
+    higher, lower = F.sequence(F.col("b"), F.col("s") - 1), F.sequence(F.lit(0), F.col("b"))
+    left = salted.select("friend", F.col("owner").alias("x"), F.col("b").alias("low"), F.explode(higher).alias("high"))
+    right = salted.select("friend", F.col("owner").alias("y"), F.explode(lower).alias("low"), F.col("b").alias("high"))
+    met = left.join(right, ["friend", "low", "high"]).where((F.col("low") < F.col("high")) | (F.col("x") < F.col("y")))
+    pairs = met.select("friend", F.least("x", "y").alias("user_a"), F.greatest("x", "y").alias("user_b"))
     return pairs.groupBy("user_a", "user_b").agg(F.array_sort(F.collect_list("friend")).alias("friends"))
 
 

@@ -1,4 +1,4 @@
-"""Relational building blocks: checked broadcast joins, global positions,
+"""Relational building blocks: dimension joins, global positions,
 tagged unions, intersections and per-partition user code."""
 
 from __future__ import annotations
@@ -8,15 +8,8 @@ from collections.abc import Callable, Iterator
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Dimensions with at most this many rows are broadcast; larger ones are joined
-# by shuffle (sort-merge, split by adaptive execution when keys are skewed).
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows. Reads at most
-    ``max_rows + 1`` rows, so the check stays cheap for large inputs."""
-    return df.limit(max_rows + 1).count() <= max_rows
+# A dimension whose caller proves that it has at most this many rows is broadcast.
+BROADCAST_MAX_ROWS = 100_000
 
 
 def join_dimension(
@@ -24,17 +17,13 @@ def join_dimension(
     dim: DataFrame,
     on: str | list[str] | Column,
     how: str = "inner",
-    max_rows: int = BROADCAST_MAX_ROWS,
     rows_at_most: int | None = None,
 ) -> DataFrame:
-    """Join a fact table to a dimension, broadcasting the dimension only after
-    checking its size; beyond the bound the join shuffles both sides. A caller
-    that already knows an upper bound on the dimension's rows passes it as
-    ``rows_at_most`` and saves the counting job."""
-    if rows_at_most is not None and rows_at_most <= max_rows:
-        small = True
-    else:
-        small = fits_broadcast(dim, max_rows)
+    """Join a fact table to a dimension. Spark broadcasts the dimension where its
+    size in bytes is small and shuffles both sides otherwise. A caller that knows
+    a bound on the dimension's rows, which Spark can't derive, passes it as
+    ``rows_at_most``."""
+    small = rows_at_most is not None and rows_at_most <= BROADCAST_MAX_ROWS
     return fact.join(F.broadcast(dim) if small else dim, on, how)
 
 
@@ -77,7 +66,7 @@ def intersect_keys(small: DataFrame, large: DataFrame, key: str) -> DataFrame:
     """Distinct ``key`` values present in both inputs.
 
     The large side is only scanned and semi-joined against the small side's
-    distinct keys (broadcast when checked small), then deduplicated with a
+    distinct keys (broadcast when small), then deduplicated with a
     partial aggregate, so the large side never shuffles row by row."""
     keys = small.select(key).distinct()
     return join_dimension(large.select(key), keys, key, "left_semi").distinct()

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from clicklens.operators import graph, movies, scores, traffic, wordcount
 from clicklens.sources import read_table, sink_delimited, sink_partitioned, work_dir
+from clicklens.sources.text import scan_text_by_folder
 
 
 def _table(spark, root, name):
@@ -122,6 +123,23 @@ WITH {_MOVIE_LINES_SQL}
 SELECT mv.movie_id, mv.title, mv.genres, rt.user_id, rt.rating, rt.ts FROM rt JOIN mv USING (movie_id)
 """
 
+MOVIE_RATING_REPORT_SQL = f"""
+WITH {_MOVIE_LINES_SQL},
+good AS (
+    SELECT f[2] AS movie_id, CAST(f[3] AS DECIMAL(18, 6)) AS rating FROM rl
+    WHERE regexp_full_match(f[3], '[0-9]+([.][0-9]+)?')
+),
+per AS (SELECT movie_id, count(*) AS ratings, sum(rating) AS total FROM good GROUP BY movie_id),
+g AS (
+    SELECT genre, movie_id, title, ratings, floor((200 * total + ratings) / (2 * ratings)) / 100 AS avg_rating
+    FROM (SELECT *, unnest(list_distinct(string_split(genres, '|'))) AS genre FROM mv JOIN per USING (movie_id))
+    WHERE genre <> ''
+)
+SELECT genre, CAST(row_number() OVER (PARTITION BY genre ORDER BY avg_rating DESC, ratings DESC, movie_id, title)
+           AS INTEGER) AS rank, movie_id, title, ratings, avg_rating
+FROM g
+"""
+
 MOVIE_MAP_JOIN_JOB_SQL = f"""
 WITH {_MOVIE_LINES_SQL}
 SELECT DISTINCT TRY_CAST(rt.user_id AS BIGINT) AS user_id, rt.movie_id, rt.rating, rt.ts, mv.title, mv.genres,
@@ -301,8 +319,18 @@ def sink_partitioned_job(spark: SparkSession, root: str) -> DataFrame:
     return back.select("file_name", "line_no", F.col("course_text").alias("course"), "name", "avg_score")
 
 
-def movie_reduce_join_job(spark: SparkSession, root: str) -> DataFrame:
-    return movies.reduce_side_join(_table(spark, root, "movie_files"))
+def movie_reduce_join_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Movies with their ratings, from a folder of text files told apart by
+    name: each file's lines lie in ``file_name=<name>``."""
+    return movies.reduce_side_join(scan_text_by_folder(spark, folder, "file_name"))
+
+
+def movie_rating_report_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Movies of each genre ranked by average rating, from the same kind of
+    folder. Lines without a readable rating go to a quarantine folder."""
+    files = scan_text_by_folder(spark, folder, "file_name")
+    movies.rating_rejects(files).write.parquet(f"{work_dir(spark, 'movie_ratings')}/quarantine")
+    return movies.rating_report(files)
 
 
 def movie_map_join_job(spark: SparkSession, root: str) -> DataFrame:

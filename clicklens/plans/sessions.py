@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicklens.operators import sessions as ops
+from clicklens.plans.products import read_by_task, write_by_task
 from clicklens.plans.tasks import flatten_json_params, report_tasks, task_rows, task_scope
-from clicklens.sources import read_table
+from clicklens.sources import read_table, work_dir
 
 ACTION_COLUMNS = [
     "date",
@@ -318,15 +319,37 @@ def session_aggregate_report(spark: SparkSession, root: str, task_id: int | None
     return shares.select(F.col("task_id").cast("bigint"), "kind", "bucket", "sessions", "ratio")
 
 
-def run_session_report(spark: SparkSession, root: str, output: str, task_id: int | None = None) -> None:
-    """Run the session job for every session task (or ``task_id``): write the
-    ranked categories to ``{output}/top_categories`` and the bucket shares to
-    ``{output}/aggregates``, one folder per task. Rerunning a task replaces
-    only that task's folders."""
-    from clicklens.plans.products import write_by_task
+def run_category_report(spark: SparkSession, root: str, output: str, task_id: int | None = None) -> DataFrame:
+    """Write the top categories of every session task (or ``task_id``) to
+    ``output``, one folder per task, and return what is stored there."""
+    report = session_category_report(spark, root, task_id)
+    write_by_task(report, report_tasks(spark, root, "session", task_id), output)
+    return read_by_task(spark, output, report.schema)
 
-    write_by_task(session_category_report(spark, root, task_id), f"{output}/top_categories")
-    write_by_task(session_aggregate_report(spark, root, task_id), f"{output}/aggregates")
+
+def run_aggregate_report(spark: SparkSession, root: str, output: str, task_id: int | None = None) -> DataFrame:
+    """The same for the bucket shares of every session task."""
+    report = session_aggregate_report(spark, root, task_id)
+    write_by_task(report, report_tasks(spark, root, "session", task_id), output)
+    return read_by_task(spark, output, report.schema)
+
+
+def run_session_report(spark: SparkSession, root: str, output: str, task_id: int | None = None) -> DataFrame:
+    """Run the whole session job for every session task (or ``task_id``): bucket
+    shares go to ``{output}/aggregates`` and top categories, which are returned
+    as stored, to ``{output}/top_categories``."""
+    run_aggregate_report(spark, root, f"{output}/aggregates", task_id)
+    return run_category_report(spark, root, f"{output}/top_categories", task_id)
+
+
+def session_report_job(spark: SparkSession, root: str) -> DataFrame:
+    """The whole session job for every task, into a new folder."""
+    return run_session_report(spark, root, work_dir(spark, "session_report"))
+
+
+def session_shares_job(spark: SparkSession, root: str) -> DataFrame:
+    """The bucket shares of every session task, stored in a new folder."""
+    return run_aggregate_report(spark, root, work_dir(spark, "session_shares"))
 
 
 PAGE_FLOW = [1, 2, 3, 4, 5, 6, 7]

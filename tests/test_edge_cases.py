@@ -237,8 +237,10 @@ def test_report_runs_write_one_folder_per_task(spark, small_root, scratch):
     session_plans.run_session_report(spark, small_root, out, task_id=2)
     session_plans.run_session_report(spark, small_root, out, task_id=2)
     session_plans.run_session_report(spark, small_root, out)
-    tops = spark.read.parquet(f"{out}/top_categories")
     want = session_plans.session_category_report(spark, small_root)
+    tops = product_plans.read_by_task(spark, f"{out}/top_categories", want.schema)
+    idle = spark.read.parquet(f"{out}/top_categories").where("not found").select("task_id")
+    assert idle.join(want, "task_id", "left_semi").count() == 0
     assert sorted(tuple(r) for r in tops.select(*want.columns).collect()) == sorted(tuple(r) for r in want.collect())
     aggs = spark.read.parquet(f"{out}/aggregates")
     assert aggs.where(F.col("task_id") == 2).count() == 16

@@ -60,7 +60,6 @@ CASES = [
     (jobs.score_averages, jobs.SCORE_AVERAGES_SQL),
     (jobs.course_top3_job, jobs.COURSE_TOP3_JOB_SQL),
     (jobs.sink_partitioned_job, jobs.SINK_PARTITIONED_SQL),
-    (jobs.movie_reduce_join_job, jobs.MOVIE_REDUCE_JOIN_JOB_SQL),
     (jobs.movie_map_join_job, jobs.MOVIE_MAP_JOIN_JOB_SQL),
     (jobs.cogroup_lists, jobs.COGROUP_LISTS_SQL),
     (jobs.sum_by_key, jobs.SUM_BY_KEY_SQL),

@@ -140,3 +140,12 @@ def test_one_task_pushes_its_date_span_to_the_scan(spark, scratch):
     p = buf.getvalue()
     assert "GreaterThanOrEqual(date,2026-11-02)" in p and "LessThanOrEqual(date,2026-11-03)" in p
     assert [(r.task_id, r.category_id) for r in df.collect()] == [(2, 5)]
+
+
+def test_rerun_without_results_replaces_old_ones(spark, scratch):
+    """Made-up results of two tasks; the second run of task 1 finds nothing."""
+    out = os.path.join(scratch, "by_task")
+    rows = spark.createDataFrame([(1, "a"), (2, "b")], "task_id bigint, x string")
+    product_plans.write_by_task(rows, rows, out)
+    product_plans.write_by_task(rows.where("false"), rows.where("task_id = 1"), out)
+    assert [tuple(r) for r in product_plans.read_by_task(spark, out, rows.schema).collect()] == [(2, "b")]
