@@ -1,10 +1,11 @@
-"""Find benchmark items inside documents, also with small edits.
-
-By the q-gram lemma, a passage of ``m`` characters and a copy with at most
-``k`` edits share at least ``m + 1 - q * (k + 1)`` of their substrings of length
-``q``, all near one diagonal of the comparison. Shared q-grams are therefore
-counted per passage in overlapping bands of diagonals; only bands with that
-many are aligned, within the band, to measure the edits.
+"""Find benchmark items inside documents, also in part or with small edits.
+
+An edit changes at most ``q`` of a passage's substrings of length ``q``, and
+those it leaves lie near one diagonal of the comparison. So the q-grams that a
+band of diagonals lacks tell how many edits a copy there has at least. Shared
+q-grams are counted per section of an item in overlapping bands; only the
+passages of the section that may still be within their budget of edits are
+aligned, within the band, the most promising first.
 """
 
 from __future__ import annotations
@@ -22,9 +23,11 @@ from clicklens.llm.chars import code_points, folds
 from clicklens.llm.workers import held
 from clicklens.sources.tables import read_table
 
-Q = 12
+Q = 8
 BASE = np.uint64(0x9E3779B97F4A7C15)
 BITMAP_BITS = 22
+SLICE = 1 << 15
+LEAST_ITEM = 24
 
 
 def folded(text: str) -> tuple[np.ndarray, np.ndarray]:
@@ -58,14 +61,25 @@ def least_edits(passage: np.ndarray, region: np.ndarray) -> tuple[int, int]:
     return int(row.min()), int(row.argmin())
 
 
+def spans(size: int, shortest: int = 48, usual: int = 80, step: int = 10) -> list[tuple[int, int]]:
+    """Start and end of the passages that stand for a section of ``size``
+    characters: the whole, then overlapping parts of three fifths of it, but not
+    under ``shortest``, which chance could repeat, nor over ``usual``."""
+    part = min(usual, max(shortest, size * 3 // 5))
+    last = size - part
+    return [(0, size)] + [(a, a + part) for a in sorted({*range(0, last, step), last}) if last > 0]
+
+
 @dataclass
 class PassageIndex:
-    """q-grams of a block of passages, sorted by hash."""
+    """q-grams of a block of items' sections, sorted by hash. ``parts`` has for
+    each section the starts, ends and budgets of its passages."""
 
     items: list
-    passages: list[np.ndarray]
-    budgets: np.ndarray
-    needed: np.ndarray
+    sections: list[np.ndarray]
+    parts: list[np.ndarray]
+    least: int
+    width: int
     hashes: np.ndarray
     owners: np.ndarray
     offsets: np.ndarray
@@ -73,72 +87,84 @@ class PassageIndex:
 
     @classmethod
     def build(cls, items: pd.DataFrame, edits: float, longest: int) -> PassageIndex:
-        """An item longer than ``longest`` gives passages of that length, each
-        overlapping the next by half, so that a large part of it is found too.
-        ``edits`` is the budget as a share of a passage's length, less where the
-        lemma would otherwise ask for no common q-gram."""
-        names, passages = [], []
+        """An item longer than ``longest`` gives sections of that length, each
+        overlapping the next by half. ``edits`` is the budget as a share of a
+        passage's length, less where fewer than four common q-grams would do."""
+        names, sections, parts = [], [], []
         for item in items.itertuples(index=False):
             codes, _ = folded(item.text.strip())
             last = max(len(codes) - longest, 0)
-            for a in sorted({*range(0, last, longest // 2), last}):
+            for a in sorted({*range(0, last, longest // 2), last}) if len(codes) >= LEAST_ITEM else ():
                 names.append(item.id)
-                passages.append(codes[a : a + longest])
-        keep = [i for i, p in enumerate(passages) if len(p) >= 2 * Q]
-        passages = [passages[i] for i in keep]
-        sizes = np.array([len(p) for p in passages], np.int64)
-        budgets = np.minimum(edits * sizes, (sizes + 1) // Q - 2).clip(0).astype(np.int64)
-        grams = [gram_hashes(p) for p in passages] or [np.zeros(0, np.uint64)]
+                sections.append(codes[a : a + longest])
+                start, end = np.array(spans(len(sections[-1]))).T
+                budget = np.minimum(edits * (end - start), (end - start - 3) // Q - 1).astype(np.int64)
+                parts.append(np.stack([start, end, budget]))
+        needed = [int((end - start + 1 - Q * (budget + 1)).min()) for start, end, budget in parts]
+        grams = [gram_hashes(s) for s in sections] or [np.zeros(0, np.uint64)]
         hashes = np.concatenate(grams)
         order = np.argsort(hashes, kind="stable")
         bitmap = np.zeros(1 << BITMAP_BITS, bool)
         bitmap[hashes >> np.uint64(64 - BITMAP_BITS)] = True
         return cls(
-            [names[i] for i in keep], passages, budgets, sizes + 1 - Q * (budgets + 1), hashes[order],
-            np.repeat(np.arange(len(passages)), [len(g) for g in grams][: len(passages)])[order],
+            names, sections, parts, min(needed, default=0), 1 + max((int(p[2].max()) for p in parts), default=0),
+            hashes[order], np.repeat(np.arange(len(sections)), [len(g) for g in grams][: len(sections)])[order],
             np.concatenate([np.arange(len(g)) for g in grams])[order], bitmap,
         )
 
-    def find(self, text: str) -> Iterator[tuple[object, int, int, int]]:
-        """Item, first and last place in the text, and edits, of every passage
-        found; one result per passage and band."""
-        codes, places = folded(text)
+    def candidates(self, codes: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+        """Least possible edits, section, passage and lowest diagonal of every
+        passage that a band of diagonals may hold."""
         grams = gram_hashes(codes)
-        if not len(grams) or not self.passages:
-            return
-        # Some window of a passage's length must hold enough known q-grams.
-        known = self.bitmap[grams >> np.uint64(64 - BITMAP_BITS)]
-        span = max(map(len, self.passages)) + int(self.budgets.max())
-        total = np.concatenate([[0], np.cumsum(known)])
-        ends = np.minimum(np.arange(len(grams)) + span, len(grams))
-        if (total[ends] - total[:-1]).max() < self.needed.min():
-            return
-        at = np.flatnonzero(known)
+        at = np.flatnonzero(self.bitmap[grams >> np.uint64(64 - BITMAP_BITS)])
         first = np.searchsorted(self.hashes, grams[at], "left")
         count = np.searchsorted(self.hashes, grams[at], "right") - first
         where = np.repeat(at, count)
         entry = np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
-        owner = self.owners[entry]
-        width = 2 * (self.budgets[owner] + 1)
-        diagonal = where - self.offsets[entry] + span
-        band = 2 * diagonal // width
-        keys = np.concatenate([owner * (1 << 40) + band, owner * (1 << 40) + band - 1])
-        found, shared = np.unique(keys, return_counts=True)
-        for key in found[shared >= self.needed[found >> 40]].tolist():
-            i, half = key >> 40, key & ((1 << 40) - 1)
-            passage, budget = self.passages[i], int(self.budgets[i])
-            low = half * (budget + 1) - span
-            a, b = max(low - budget, 0), low + 2 * (budget + 1) + len(passage) + budget
-            edits, end = least_edits(passage, codes[a:b])
-            if edits <= budget:
-                start = max(a + end - len(passage), 0)
-                yield self.items[i], int(places[start]), int(places[a + end - 1]) + 1, edits
+        offset = self.offsets[entry]
+        above = max(map(len, self.sections)) + self.width
+        band = self.owners[entry] * (1 << 40) + (where - offset + above) // self.width
+        keys = np.concatenate([band, band - 1])
+        order = np.argsort(keys)
+        keys = keys[order]
+        bounds = np.flatnonzero(np.diff(keys, prepend=-1, append=-1))
+        for k in np.flatnonzero(np.diff(bounds) >= self.least).tolist():
+            key = int(keys[bounds[k]])
+            i, low = key >> 40, (key & ((1 << 40) - 1)) * self.width - above
+            shared = np.unique(offset[order[bounds[k] : bounds[k + 1]] % len(offset)])
+            start, end, budget = self.parts[i]
+            inside = np.searchsorted(shared, end - Q + 1) - np.searchsorted(shared, start)
+            fewest = -(-(end - start + 1 - Q - inside) // Q)
+            for j in np.flatnonzero(fewest <= budget).tolist():
+                yield int(fewest[j]), i, j, low
+
+    def find(self, text: str) -> Iterator[tuple[object, int, int, int]]:
+        """Item, first and last place in the text, and edits, of the passage with
+        the fewest edits of every section found. Long texts are searched in
+        overlapping slices, which bounds the memory."""
+        codes, places = folded(text)
+        if len(codes) < Q or not self.sections:
+            return
+        best: dict[int, tuple[int, int, int]] = {}
+        overlap = max(map(len, self.sections)) + self.width
+        for at in range(0, max(len(codes) - overlap, 1), SLICE - overlap):
+            own = codes[at : at + SLICE]
+            for fewest, i, j, low in sorted(self.candidates(own)):
+                if i in best and best[i][0] <= fewest:
+                    continue
+                start, end, budget = self.parts[i][:, j].tolist()
+                a = max(low + start - budget, 0)
+                edits, stop = least_edits(self.sections[i][start:end], own[a : low + 2 * self.width + end + budget])
+                if edits <= budget and (i not in best or edits < best[i][0]):
+                    best[i] = edits, at + max(a + stop - (end - start), 0), at + a + stop - 1
+        for i, (edits, start, end) in best.items():
+            yield self.items[i], int(places[start]), int(places[end]) + 1, edits
 
 
 def find_passages(
     docs: DataFrame,
     benchmark: DataFrame,
-    edits: float = 0.05,
+    edits: float = 0.1,
     longest: int = 200,
     block_chars: int = 2_000_000,
     id_column: str = "doc_id",
@@ -148,9 +174,10 @@ def find_passages(
     and ``end`` of the best passage in the text, and its ``edits``.
 
     Letter case and the kind and amount of white space don't count. An item is
-    found whole, or by any ``longest`` characters from it that start at a
-    multiple of half that length. Items under 24 characters are too short to
-    tell from chance and are skipped, as are null texts on either side. Rows
+    found whole or by a part: about 90 characters in a row, or two thirds of an
+    item under 130, are enough, with edits in up to a tenth of them. Items under
+    50 characters are found only whole, and those under 24 are too short to tell
+    from chance and are skipped, as are null texts on either side. Rows
     with equal ids are reported together. Other columns are not read.
 
     The benchmark is matched in blocks of about ``block_chars`` characters,

@@ -115,6 +115,23 @@ def test_benchmark_passages(spark):
     assert {(r.doc_id, r.item_id) for r in found} == {(2, 1), (3, 1)}
 
 
+def test_parts_of_benchmark_items_and_reworded_ones(spark):
+    rng = random.Random(4)
+    words = ["".join(rng.choice("abcdefgh") for _ in range(rng.randint(2, 9))) for _ in range(9000)]
+    items, copies = [], []
+    for i, n in enumerate([14, 18, 25, 32, 60, 90]):
+        item = words[i * 100 : i * 100 + n]
+        items.append((i, " ".join(item)))
+        changed = [*item[: n // 2], "zuvor", *item[n // 2 + 1 :]]
+        copies += [(i, part) for part in (item[-(-n // 10) :], item[: n - n // 4], changed)]
+    texts = [" ".join(["before", *part, "after"]) for _, part in copies]
+    texts.append(" ".join([*words[1000:], *copies[0][1]]))  # longer than one slice
+    clean = [" ".join(words[k : k + 200]) for k in range(1000, 8000, 200)]
+    bench = spark.createDataFrame(items, "item_id int, text string")
+    found = decontamination.find_passages(table(spark, texts + clean), bench).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {*enumerate(i for i, _ in copies), (len(copies), 0)}
+
+
 def test_rules_equal_plain_python(spark):
     texts = [*ODD, "a b c d e " * 5 + "f g", "one two\none two\n \n \nthree", "| $ x " * 9]
     for r in quality_rules.judged(table(spark, texts)).collect():
