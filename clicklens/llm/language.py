@@ -67,27 +67,31 @@ def suffix_automaton(codes: list[int], symbols: int) -> np.ndarray:
 @dataclass
 class Languages:
     """Parsers of all languages. ``symbol`` maps code points to the automata's
-    alphabet: 0 for all but letters, ``OTHER`` for letters no sample has."""
+    alphabet: 0 for all but letters, ``OTHER`` for letters no sample has. One
+    more symbol, ``end``, fills up a text's last block and starts no phrase."""
 
     names: list[str]
     symbol: np.ndarray
     steps: list[np.ndarray]
     weights: list[float]
+    end: int
 
     @classmethod
     def learn(cls, samples: dict[str, str], most_symbols: int = 128) -> Languages:
         folded = {name: folds()[code_points(text)] for name, text in samples.items()}
         seen = Counter(c for text in folded.values() for c in text[letters()[text]].tolist())
-        known = [c for c, _ in seen.most_common(most_symbols - 2)]
+        known = [c for c, _ in seen.most_common(most_symbols - 3)]
         by_fold = np.where(letters(), OTHER, 0).astype(np.uint8)
         by_fold[known] = np.arange(2, len(known) + 2)
-        symbols = len(known) + 2
-        out = cls(sorted(samples), by_fold[folds()], [], [])
+        end = len(known) + 2
+        symbols = end + 1
+        out = cls(sorted(samples), by_fold[folds()], [], [], end)
         for name in out.names:
             codes = by_fold[folded[name]]
             codes = codes[(codes != 0) | (np.roll(codes, 1) != 0)]
             table = suffix_automaton(codes.tolist(), symbols)
             table[:, OTHER] = -1
+            table[:, end] = np.arange(len(table))
             # Where no phrase goes on, a new one starts at the root. A step is
             # the next row's start, doubled, plus 1 if it starts a phrase.
             restart = np.maximum(table[0], 0) * symbols * 2 + 1
@@ -105,7 +109,7 @@ class Languages:
             own = own[(own != 0) | (np.roll(own, 1) != 0)]
             size[i] = np.count_nonzero(own)
             count = -(-len(own) // BLOCK)
-            codes.append(np.pad(own, (0, count * BLOCK - len(own))))
+            codes.append(np.pad(own, (0, count * BLOCK - len(own)), constant_values=self.end))
             owners.append(np.full(count, i))
         rows = np.ascontiguousarray(np.concatenate(codes).reshape(-1, BLOCK).T).astype(np.int32)
         owner = np.concatenate(owners)

@@ -158,6 +158,21 @@ def test_languages_and_quality_on_held_out_labels(spark, mid_root):
     assert held.first()[0] > 0.95
 
 
+def made_up_language(seed, letters="abcdefghijklmnoprstu"):
+    """Texts of given numbers of words from a vocabulary of 400 syllable pairs."""
+    rng = random.Random(seed)
+    syllables = ["".join(rng.choice(letters) for _ in range(3)) for _ in range(40)]
+    words = [rng.choice(syllables) + rng.choice(syllables) for _ in range(400)]
+    return lambda n: " ".join(rng.choice(words) for _ in range(n))
+
+
+def test_short_texts_where_one_language_has_a_small_sample():
+    one, two = made_up_language(1), made_up_language(2)
+    known = language.Languages.learn({"one": one(5000), "two": two(300)})
+    assert [x for x, _ in known.predict([one(5) for _ in range(50)])] == ["one"] * 50
+    assert [x for x, _ in known.predict([two(5) for _ in range(50)])] == ["two"] * 50
+
+
 def test_shards_are_even_and_slots_gapless(spark):
     texts = ODD + ["copy"] * 300 + [f"text {i} " * (i % 50) for i in range(600)]
     rows = sharding.shard_documents(table(spark, texts), 4).collect()
