@@ -4,7 +4,8 @@ A sample of labelled text per language becomes a suffix automaton, which knows
 every substring of the sample. A new text is parsed into the longest phrases
 that occur there. Text in the sample's language has long matches and so needs
 few phrases: the language with the fewest, each weighted with the bits that
-name a place in the sample, wins.
+name a place in the sample, wins. Where even the winner needs far more than for
+labelled texts of its own, the text is in none of the languages.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from __future__ import annotations
 import uuid
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
@@ -27,6 +28,7 @@ from clicklens.sources.tables import read_table
 UNKNOWN = "und"
 OTHER = 1
 BLOCK = 256
+LENGTHS = [4, 16, 64, 256, 1024]
 
 
 def suffix_automaton(codes: list[int], symbols: int) -> np.ndarray:
@@ -68,13 +70,16 @@ def suffix_automaton(codes: list[int], symbols: int) -> np.ndarray:
 class Languages:
     """Parsers of all languages. ``symbol`` maps code points to the automata's
     alphabet: 0 for all but letters, ``OTHER`` for letters no sample has. One
-    more symbol, ``end``, fills up a text's last block and starts no phrase."""
+    more symbol, ``end``, fills up a text's last block and starts no phrase.
+    ``limits`` has for each language the most bits a letter may take in texts of
+    up to each of the ``LENGTHS``, and in longer ones."""
 
     names: list[str]
     symbol: np.ndarray
     steps: list[np.ndarray]
     weights: list[float]
     end: int
+    limits: dict[str, np.ndarray] = field(default_factory=dict)
 
     @classmethod
     def learn(cls, samples: dict[str, str], most_symbols: int = 128) -> Languages:
@@ -99,10 +104,31 @@ class Languages:
             out.weights.append(float(np.log2(max(len(codes), 2))))
         return out
 
-    def costs(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """For each text and language the bits a letter takes, and the number of
-        letters. Phrases end every ``BLOCK`` characters, in all languages
-        alike, so that blocks are parsed side by side."""
+    def limit(self, labelled: dict[str, list[str]]) -> None:
+        """Fit the limits on texts that are not in the samples, each also cut to
+        shorter ones. A language without such texts gets no limit, nor do texts
+        of up to four letters, which fit any language."""
+        for name, texts in labelled.items():
+            cut = [text[:n] for text in texts for n in (*LENGTHS, None)]
+            if not cut:
+                continue
+            _, size, least = self.costs(cut)
+            group = np.searchsorted(LENGTHS, size)
+            limits = np.full(len(LENGTHS) + 1, np.inf)
+            for k in range(1, len(limits)):
+                own = least[(group == k) & (size > 0)]
+                if len(own):
+                    limits[k] = max(1.5 * own.mean(), own.mean() + 6 * own.std())
+                else:
+                    limits[k] = limits[k - 1]
+            self.limits[name] = limits
+
+    def costs(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each text and language the bits a letter takes, the number of
+        letters, and the bits a letter takes if each block is parsed in the
+        language that suits it best, as in texts of several languages. Phrases
+        end every ``BLOCK`` characters, in all languages alike, so that blocks
+        are parsed side by side."""
         codes, owners, size = [], [], np.zeros(len(texts), np.int64)
         for i, text in enumerate(texts):
             own = self.symbol[code_points(text)]
@@ -114,6 +140,7 @@ class Languages:
         rows = np.ascontiguousarray(np.concatenate(codes).reshape(-1, BLOCK).T).astype(np.int32)
         owner = np.concatenate(owners)
         bits = np.zeros((len(texts), len(self.names)))
+        least = np.full(rows.shape[1], np.inf)
         for k, (steps, weight) in enumerate(zip(self.steps, self.weights)):
             state = np.zeros(rows.shape[1], np.int32)
             phrases = np.ones(rows.shape[1], np.int32)
@@ -122,18 +149,26 @@ class Languages:
                 phrases += step & 1
                 state = step >> 1
             bits[:, k] = np.bincount(owner, phrases, len(texts)) * weight
-        return bits / np.maximum(size, 1)[:, None], size
+            least = np.minimum(least, phrases * weight)
+        letters_in = np.maximum(size, 1)
+        return bits / letters_in[:, None], size, np.bincount(owner, least, len(texts)) / letters_in
 
     def predict(self, texts: list[str]) -> list[tuple[str, float]]:
         """Language and score of each text: how much cheaper the best language
-        is than the next, from 0 (a tie; the first name wins) to 1."""
-        costs, size = self.costs(texts)
+        is than the next, from 0 (a tie; the first name wins) to 1. Texts without
+        letters, or beyond the limit of their best language, are ``und``."""
+        costs, size, least = self.costs(texts)
+        group = np.searchsorted(LENGTHS, size)
         out = []
-        for own, letters_in in zip(costs, size.tolist()):
-            if not letters_in or not self.names:
+        for i, own in enumerate(costs):
+            if not size[i] or not self.names:
                 out.append((UNKNOWN, 0.0))
                 continue
             order = np.argsort(own, kind="stable")
+            limits = self.limits.get(self.names[order[0]])
+            if limits is not None and least[i] > limits[group[i]]:
+                out.append((UNKNOWN, 0.0))
+                continue
             margin = 1 - own[order[0]] / own[order[1]] if len(order) > 1 else 1.0
             out.append((self.names[order[0]], float(margin)))
         return out
@@ -142,32 +177,38 @@ class Languages:
 def learn_languages(
     labelled: DataFrame, sample_rows: int = 60, sample_chars: int = 40_000, id_column: str = "doc_id"
 ) -> Languages:
-    """Fit on a bounded sample: of each value of ``lang`` the ``sample_rows``
-    texts first in order of their ids' hashes, and ``sample_chars`` characters
-    of these, an equal share from each text at least."""
+    """Fit on a bounded sample: of each value of ``lang`` the texts first in
+    order of their ids' hashes. Every fourth serves to fit the limits, as do some
+    after the first ``sample_rows`` others, which give ``sample_chars``
+    characters, an equal share from each text at least."""
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64(id_column), "text"))
     rows = (
         labelled.where("lang is not null and text is not null")
         .select(id_column, "lang", "text")
         .withColumn("place", place)
-        .where(F.col("place") <= sample_rows)
-        .select("lang", "place", F.substring("text", 1, sample_chars).alias("text"))
+        .where(F.col("place") <= 4 * sample_rows)
+        .withColumn("outside", (F.col("place") % 4 == 0) | (F.col("place") > sample_rows * 4 / 3))
+        .withColumn("chars", F.when(F.col("outside"), 4000).otherwise(sample_chars))
+        .select("lang", "place", "outside", F.expr("substring(text, 1, chars)").alias("text"))
         .toPandas()
     )
-    samples = {}
+    samples, outside = {}, {}
     for lang, own in rows.sort_values("place").groupby("lang"):
-        texts = sorted(own.text, key=len)
+        outside[lang] = own.text[own.outside].tolist()
+        texts = sorted(own.text[~own.outside], key=len)
         held = []
         for left, text in zip(range(len(texts), 0, -1), texts):
             share = (sample_chars - sum(map(len, held))) // left
             held.append(text[:share])
         samples[lang] = " ".join(held)
-    return Languages.learn(samples)
+    languages = Languages.learn(samples)
+    languages.limit(outside)
+    return languages
 
 
 def language_of(spark: SparkSession, languages: Languages, text: Column) -> Column:
-    """A struct ``lang_pred, score`` for each text. Null texts and texts without
-    letters give ``und`` and 0."""
+    """A struct ``lang_pred, score`` for each text. Null texts, texts without
+    letters and those in none of the languages give ``und`` and 0."""
     shared = spark.sparkContext.broadcast(languages)  # bounded by the samples' size
     model = uuid.uuid4().hex
 
@@ -193,8 +234,8 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
 
 def with_known_language(docs: DataFrame, least: float = 0.002) -> DataFrame:
     """The documents whose text is in one of the languages that the table's own
-    ``lang`` column names: no letters, or hardly a difference between two
-    languages, rejects."""
+    ``lang`` column names: no letters, far more bits a letter than labelled texts
+    take, or hardly a difference between two languages, rejects."""
     languages = learn_languages(docs)
     found = docs.withColumn("found", language_of(docs.sparkSession, languages, F.col("text")))
     return found.where((F.col("found.lang_pred") != UNKNOWN) & (F.col("found.score") >= least)).select(docs.columns)

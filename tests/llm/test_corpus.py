@@ -173,6 +173,15 @@ def test_short_texts_where_one_language_has_a_small_sample():
     assert [x for x, _ in known.predict([two(5) for _ in range(50)])] == ["two"] * 50
 
 
+def test_texts_in_no_labelled_language_are_dropped(spark):
+    one, two, other = map(made_up_language, (1, 2, 3))
+    rows = [(i, make(20 + i), lang) for i, (make, lang) in enumerate([(one, "one"), (two, "two"), (other, None)] * 60)]
+    rows.append((len(rows), one(60) + " " + two(60), None))
+    docs = spark.createDataFrame(rows, "doc_id int, text string, lang string")
+    kept = {r.doc_id for r in language.with_known_language(docs).collect()}
+    assert kept == {i for i, _, lang in rows if lang} | {len(rows) - 1}
+
+
 def test_shards_are_even_and_slots_gapless(spark):
     texts = ODD + ["copy"] * 300 + [f"text {i} " * (i % 50) for i in range(600)]
     rows = sharding.shard_documents(table(spark, texts), 4).collect()
