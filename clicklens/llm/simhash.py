@@ -152,8 +152,11 @@ def document_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
 
 
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
-    """The documents, one of each near-duplicate group: that with the smallest
-    id."""
-    found = near_duplicates(docs.select("doc_id", "text"))
-    others = found.where("doc_id != component_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    """The documents, one row of each near-duplicate group: that with the
+    smallest id. Repeated and null ids don't matter, as rows are told apart by a
+    key that is written with them; a null id counts as the largest."""
+    rows = written(docs.withColumn("row_key", F.monotonically_increasing_id()), "keyed")
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key")
+    found = near_duplicates(rows.select(key.alias("key"), "text"), id_column="key")
+    others = found.where("key.row_key != component_id.row_key").select("key.row_key")
+    return rows.join(others, "row_key", "left_anti").select(docs.columns)

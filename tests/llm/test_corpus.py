@@ -104,6 +104,13 @@ def test_near_duplicates_equal_brute_force(spark):
     assert got == dict(enumerate(label))
 
 
+def test_one_row_stays_of_each_group_whatever_the_ids(spark):
+    one, two, three, four = (" ".join(f"{w}{i}" for i in range(50)) for w in ("red", "blue", "green", "grey"))
+    rows = [(7, one), (7, one), (None, two), (None, two), (3, three), (5, three), (5, four), (None, four)]
+    kept = simhash.without_near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert Counter(map(tuple, kept)) == Counter([(7, one), (None, two), (3, three), (5, four)])
+
+
 def test_benchmark_passages(spark):
     rng = random.Random(3)
     words = ["".join(rng.choice("abcdefgh") for _ in range(rng.randint(2, 9))) for _ in range(900)]
