@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clicklens.llm.tables import written
+from clicklens.llm.token_counts import token_count
+from clicklens.llm.tokens import tokenizer_file
 from clicklens.sources.tables import read_table
 
 PARCELS = 16_384
@@ -48,19 +50,20 @@ def shard_documents(
     """One row per input row: its id, ``size`` (UTF-8 bytes and ``row_bytes``),
     ``text_crc32``, ``shard`` (from 0) and ``slot``, its gapless place there.
 
-    Shards get nearly equal sizes; tokens (by default: words) and rows are
-    balanced with them. Rows with equal texts share a shard, unless together
+    Shards get nearly equal sizes; tokens (by default: those of the 32k piece
+    tokenizer) and rows are balanced with them. Rows with equal texts share a shard, unless together
     they pass an eighth of a shard: such a group is split. A null text counts as
     empty. Repeated rows each get a slot. Other columns are not read."""
     text = F.coalesce(docs[text_column].cast("string"), F.lit(""))
-    words = F.length(text) - F.length(F.replace(text, F.lit(" "), F.lit(""))) + 1
+    if tokens is None:
+        tokens = token_count(text, tokenizer_file("piece_bpe_32k.model"))
     rows = written(
         docs.select(
             docs[id_column].alias("id"),
             (F.octet_length(text) + row_bytes).cast("bigint").alias("size"),
             F.crc32(text).alias("text_crc32"),
             F.xxhash64(text).alias("text_hash"),
-            (words if tokens is None else tokens).cast("bigint").alias("tokens"),
+            tokens.cast("bigint").alias("tokens"),
         ),
         "sharding",
     )

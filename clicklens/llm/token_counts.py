@@ -9,9 +9,11 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clicklens.llm.tokens import batches_by_size, token_ids, tokenizer_file
 from clicklens.llm.workers import held
@@ -94,6 +96,18 @@ def count_tokens(
     return rows.mapInArrow(run, f"`{id_column}` {kind}, n_bytes bigint, n_tokens bigint, over_limit boolean")
 
 
+def token_count(text: Column, tokenizer: str) -> Column:
+    """The number of tokens of each text; a null text has none."""
+
+    @F.pandas_udf("bigint")
+    def run(series: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        count = counter(tokenizer).count
+        for texts in series:
+            yield pd.Series(count(texts.fillna("").tolist()), dtype="int64")
+
+    return run(text)
+
+
 def document_token_counts(spark: SparkSession, root: str) -> DataFrame:
     """Token counts of all documents, for budgets and length limits."""
     return count_tokens(read_table(spark, root, "documents"), tokenizer_file("piece_bpe_32k.model"))

@@ -201,6 +201,16 @@ def test_shards_are_even_and_slots_gapless(spark):
     assert all(sorted(s) == list(range(len(s))) for s in slots.values())
 
 
+def test_shards_have_even_tokens_without_plain_spaces(spark):
+    texts = [f"{i:04}" + "\t7" * 200 for i in range(300)] + [f"{i:04}" + "information" * 36 + "info" for i in range(300)]
+    rows = sharding.shard_documents(table(spark, texts), 4).collect()
+    count = token_counts.PieceCounter(tokenizer_file("piece_bpe_32k.model")).count(texts)
+    tokens = Counter()
+    for r in rows:
+        tokens[r.shard] += count[r.doc_id]
+    assert max(tokens.values()) < 1.04 * min(tokens.values())
+
+
 def test_conversations_round_trip_with_shared_turns(spark, scratch):
     rows = [(c, t, r, x) for c in range(6) for t, (r, x) in enumerate([("user", "hi"), ("assistant", f"<|end|> {c % 3} \\|>")])]
     rows += [(9, None, None, None), (9, 1, "user", "hi"), (9, 1, "user", "hi")]
