@@ -1,8 +1,8 @@
 """Token ids of whole texts, exactly as the ``tokenizers`` library gives them.
 
-Running text repeats most of its words, while the library merges every word
-anew. ``TokenIds`` therefore cuts texts where a byte-level tokenizer always
-starts a new token and encodes each different piece once.
+For a byte-level tokenizer whose merges stand in the order of their ids, the
+``tiktoken`` library gives the same ids in about a fifth of the time. ``TokenIds``
+uses it where the tokenizer's file allows, and ``tokenizers`` for the rest.
 """
 
 from __future__ import annotations
@@ -16,12 +16,9 @@ import numpy as np
 
 from clicklens.llm.workers import held
 
-# A byte-level split pattern puts a space in front of a visible character at
-# the start of a new token, whatever stands before it.
-SAFE_CUT = re.compile(r"(?= \S)")
-SPACE_BEFORE_SPACE = re.compile(r" (?:\s|\Z)")
-CACHED_BYTES = 200_000_000
-PIECES_AT_ONCE = 8192
+# How a byte-level tokenizer splits texts, without needless backtracking.
+SPLIT = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"
+LONG_SPACE = re.compile(r"\s{50000}")  # for such runs the pattern needs too much stack
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -44,12 +41,20 @@ def batches_by_size(texts: Iterable[str], chars: int = 1_000_000) -> Iterator[li
         yield group
 
 
+def byte_signs() -> dict[str, int]:
+    """The characters that stand for bytes in a byte-level vocabulary: visible
+    ones for themselves, the others from code point 256 on."""
+    visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in visible]
+    return {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(others)}
+
+
 class TokenIds:
     """Encode texts to little-endian unsigned 32-bit ids, without adding
     special tokens. Special strings inside a text are handled as the library
-    handles them by default."""
+    handles them by default, or with ``plain`` like any other text."""
 
-    def __init__(self, path: str, cached_bytes: int = CACHED_BYTES):
+    def __init__(self, path: str, plain: bool = False):
         from tokenizers import Tokenizer
 
         with open(path, encoding="utf-8") as f:
@@ -57,82 +62,50 @@ class TokenIds:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.added = [t["content"] for t in spec.get("added_tokens") or []]
-        split = spec.get("pre_tokenizer") or {}
-        self.cuts = (
-            split.get("type") == "ByteLevel"
+        self.tokenizer.encode_special_tokens = plain
+        added = spec.get("added_tokens") or []
+        self.added = [t["content"] for t in added if not (plain and t.get("special"))]
+        self.ranks = self._ranks(spec, {t["content"] for t in added})
+        self.quick = None
+        if self.ranks:
+            from tiktoken import Encoding
+
+            self.quick = Encoding("ranks", pat_str=SPLIT, mergeable_ranks=self.ranks, special_tokens={})
+
+    @staticmethod
+    def _ranks(spec: dict, added: set[str]) -> dict[bytes, int] | None:
+        """The bytes and id of every token, if the ids alone tell the merges."""
+        model, split = spec["model"], spec.get("pre_tokenizer") or {}
+        usual = (
+            model["type"] == "BPE"
+            and not any(model.get(k) for k in ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges"))
+            and split.get("type") == "ByteLevel"
             and not split.get("add_prefix_space")
             and split.get("use_regex", True)
             and spec.get("normalizer") is None
-            and spec["model"]["type"] == "BPE"
-            and not any(re.search(r"\s", t) for t in self.added)
         )
-        if self.cuts:
-            # A byte-level token is spelled with one character per byte.
-            vocab = self.tokenizer.get_vocab()
-            self.token_bytes = np.zeros(max(vocab.values()) + 1, np.int64)
-            for token, i in vocab.items():
-                self.token_bytes[i] = len(token)
-        self.first: dict[str, bytes] = {}
-        self.later: dict[str, bytes] = {}
-        self.held, self.cached_bytes = 0, cached_bytes
+        if not usual:
+            return None
+        vocab, signs = model["vocab"], byte_signs()
+        merged = ["".join(m.split(" ") if isinstance(m, str) else m) for m in model["merges"]]
+        if [vocab[m] for m in merged] != list(range(256, 256 + len(merged))):
+            return None
+        return {bytes(signs[c] for c in token): i for token, i in vocab.items() if token not in added}
 
     def whole(self, text: str) -> bytes:
         ids = self.tokenizer.encode(text, add_special_tokens=False).ids
         return np.array(ids, "<u4").tobytes()
 
-    def _learn(self, words: list[str], known: dict[str, bytes], lead: str) -> None:
-        """Encode new pieces, each preceded by ``lead``, in one call."""
-        if lead:
-            pieces = [lead + w for w in words]
-            ids = np.array(self.tokenizer.encode_batch_fast(["".join(pieces)], add_special_tokens=False)[0].ids, "<u4")
-            ends = np.cumsum([len(p.encode()) for p in pieces])
-            cut = np.searchsorted(np.cumsum(self.token_bytes[ids]), ends, side="left") + 1
-            raw, a = ids.tobytes(), 0
-            for word, b in zip(words, (cut * 4).tolist()):
-                known[word] = raw[a:b]
-                a = b
-        else:
-            for word, e in zip(words, self.tokenizer.encode_batch_fast(words, add_special_tokens=False)):
-                known[word] = np.array(e.ids, "<u4").tobytes()
-        self.held += sum(2 * len(w) + len(known[w]) + 150 for w in words)
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Ids of each text, as bytes. Memory for known pieces is bounded by
-        forgetting all of them when they pass ``cached_bytes``."""
-        if not self.cuts:
-            return [self.whole(t) for t in texts]
-        if self.held > self.cached_bytes:
-            self.first, self.later, self.held = {}, {}, 0
-        cut: list[list[str] | None] = []
-        starts: set[str] = set()
-        new: set[str] = set()
-        for text in texts:
-            if any(t in text for t in self.added):
-                cut.append(None)
-                continue
-            if SPACE_BEFORE_SPACE.search(text):
-                head, *rest = SAFE_CUT.split(text)
-                words = [head, *[w[1:] for w in rest]]
-            else:
-                words = text.split(" ")
-            cut.append(words)
-            if words[0] not in self.first:
-                starts.add(words[0])
-            new.update(words[1:])
-        new -= self.later.keys()
-        if starts:
-            self._learn(sorted(starts), self.first, "")
-        learn = list(new)
-        for a in range(0, len(learn), PIECES_AT_ONCE):  # the library needs much memory for a long text
-            self._learn(learn[a : a + PIECES_AT_ONCE], self.later, " ")
-        later = self.later.__getitem__
-        return [
-            self.whole(text) if words is None else self.first[words[0]] + b"".join(map(later, words[1:]))
-            for text, words in zip(texts, cut)
-        ]
-
-
-def token_ids(path: str, cached_bytes: int = CACHED_BYTES) -> TokenIds:
-    """The encoder for ``path``, kept with its known pieces between tasks."""
-    return held(("token ids", path), lambda: TokenIds(path, cached_bytes))
+    def one(self, text: str) -> bytes:
+        if any(t in text for t in self.added) or (len(text) > 50_000 and LONG_SPACE.search(text)):
+            return self.whole(text)
+        return np.array(self.quick.encode_ordinary(text), "<u4").tobytes()
+
+    def encode(self, texts: Iterable[str]) -> list[bytes]:
+        """Ids of each text, as bytes."""
+        return list(map(self.one if self.quick else self.whole, texts))
+
+
+def token_ids(path: str, plain: bool = False) -> TokenIds:
+    """The encoder for ``path``, kept between tasks."""
+    return held(("token ids", path, plain), lambda: TokenIds(path, plain))

@@ -28,11 +28,13 @@ def ids():
     return TokenIds(tokenizer_file("byte_bpe_50k.json"))
 
 
-def test_cached_ids_equal_the_library(ids):
+def test_quick_ids_equal_the_library(ids):
     rng = random.Random(5)
-    texts = ["".join(rng.choice("ab1 \n\t.,'é　s") for _ in range(rng.randint(0, 40))) for _ in range(2000)]
-    texts += [t or "" for t in ODD]
-    assert ids.encode(texts) == [ids.whole(t) for t in texts]
+    texts = ["".join(rng.choice("ab1 \n\t.,'é　s—𝒳") for _ in range(rng.randint(0, 40))) for _ in range(2000)]
+    texts += [t or "" for t in ODD] + [" " * 200_000 + "x"]
+    assert ids.quick and ids.encode(texts) == [ids.whole(t) for t in texts]
+    plain = TokenIds(tokenizer_file("byte_bpe_50k.json"), plain=True)
+    assert plain.encode(texts) == [plain.whole(t) for t in texts]
 
 
 def test_packing_is_whole_gapless_and_tight(spark, ids):
