@@ -87,7 +87,8 @@ def near_pairs(prints: DataFrame, distance: int) -> DataFrame:
             .when(F.bit_count(part) == 1, F.lit(a) + F.bit_count(part - 1))
             .otherwise(first)
         )
-    met = left.join(right, ["blank", "rest"])
+    # Spark judges a side by its size before it was spread over the keys.
+    met = left.hint("merge").join(right, ["blank", "rest"])
     return met.where(
         (F.col("low") < F.col("high")) & (F.bit_count(differ) <= distance) & (F.col("blank") == first)
     ).select("low", "high")
@@ -155,8 +156,8 @@ def without_near_duplicates(docs: DataFrame) -> DataFrame:
     """The documents, one row of each near-duplicate group: that with the
     smallest id. Repeated and null ids don't matter, as rows are told apart by a
     key that is written with them; a null id counts as the largest."""
-    rows = written(docs.withColumn("row_key", F.monotonically_increasing_id()), "keyed")
-    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key")
-    found = near_duplicates(rows.select(key.alias("key"), "text"), id_column="key")
+    rows = written(docs.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("row_key")), "keyed")
+    key = F.struct(F.col("row.doc_id").isNull().alias("unnamed"), "row.doc_id", "row_key")
+    found = near_duplicates(rows.select(key.alias("key"), "row.text"), id_column="key")
     others = found.where("key.row_key != component_id.row_key").select("key.row_key")
-    return rows.join(others, "row_key", "left_anti").select(docs.columns)
+    return rows.join(others, "row_key", "left_anti").select("row.*")

@@ -106,6 +106,12 @@ def test_near_duplicates_equal_brute_force(spark):
     assert got == dict(enumerate(label))
 
 
+def test_fingerprint_index_is_never_broadcast(spark):
+    prints = spark.createDataFrame([(i,) for i in range(50)], "bits bigint")
+    plan = simhash.near_pairs(prints, 4)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_one_row_stays_of_each_group_whatever_the_ids(spark):
     one, two, three, four = (" ".join(f"{w}{i}" for i in range(50)) for w in ("red", "blue", "green", "grey"))
     rows = [(7, one), (7, one), (None, two), (None, two), (3, three), (5, three), (5, four), (None, four)]
