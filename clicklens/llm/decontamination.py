@@ -16,7 +16,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicklens.llm.chars import code_points, folds
@@ -84,15 +85,18 @@ class PassageIndex:
     owners: np.ndarray
     offsets: np.ndarray
     bitmap: np.ndarray
+    short: dict[int, list[tuple[object, np.ndarray]]]  # by the hash of their first q-gram
 
     @classmethod
     def build(cls, items: pd.DataFrame, edits: float, longest: int) -> PassageIndex:
         """An item longer than ``longest`` gives sections of that length, each
         overlapping the next by half. ``edits`` is the budget as a share of a
         passage's length, less where fewer than four common q-grams would do."""
-        names, sections, parts = [], [], []
+        names, sections, parts, short = [], [], [], {}
         for item in items.itertuples(index=False):
             codes, _ = folded(item.text.strip())
+            if Q <= len(codes) < LEAST_ITEM:
+                short.setdefault(int(gram_hashes(codes)[0]), []).append((item.id, codes))
             last = max(len(codes) - longest, 0)
             for a in sorted({*range(0, last, longest // 2), last}) if len(codes) >= LEAST_ITEM else ():
                 names.append(item.id)
@@ -109,7 +113,7 @@ class PassageIndex:
         return cls(
             names, sections, parts, min(needed, default=0), 1 + max((int(p[2].max()) for p in parts), default=0),
             hashes[order], np.repeat(np.arange(len(sections)), [len(g) for g in grams][: len(sections)])[order],
-            np.concatenate([np.arange(len(g)) for g in grams])[order], bitmap,
+            np.concatenate([np.arange(len(g)) for g in grams])[order], bitmap, short,
         )
 
     def candidates(self, codes: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
@@ -138,11 +142,26 @@ class PassageIndex:
             for j in np.flatnonzero(fewest <= budget).tolist():
                 yield int(fewest[j]), i, j, low
 
+    def find_short(self, codes: np.ndarray, places: np.ndarray) -> Iterator[tuple[object, int, int, int]]:
+        """Short items that stand in the text as they are, between word ends."""
+
+        def inside_word(at: int) -> bool:
+            return 0 < at < len(codes) and chr(codes[at - 1]).isalnum() and chr(codes[at]).isalnum()
+
+        grams = gram_hashes(codes)
+        for at in np.flatnonzero(np.isin(grams, np.array(list(self.short), np.uint64))).tolist():
+            for item, own in self.short[int(grams[at])]:
+                end = at + len(own)
+                if np.array_equal(codes[at:end], own) and not inside_word(at) and not inside_word(end):
+                    yield item, int(places[at]), int(places[end - 1]) + 1, 0
+
     def find(self, text: str) -> Iterator[tuple[object, int, int, int]]:
         """Item, first and last place in the text, and edits, of the passage with
         the fewest edits of every section found. Long texts are searched in
         overlapping slices, which bounds the memory."""
         codes, places = folded(text)
+        if self.short:
+            yield from self.find_short(codes, places)
         if len(codes) < Q or not self.sections:
             return
         best: dict[int, tuple[int, int, int]] = {}
@@ -161,6 +180,18 @@ class PassageIndex:
             yield self.items[i], int(places[start]), int(places[end]) + 1, edits
 
 
+def benchmark_blocks(
+    benchmark: DataFrame, edits: float, longest: int, block_chars: int, item_column: str
+) -> Iterator[tuple[str, Broadcast]]:
+    """A name and the shared index of each block of the benchmark."""
+    items = benchmark.where("text is not null").select(F.col(item_column).alias("id"), "text").distinct()
+    chars = items.agg(F.sum(F.length("text"))).first()[0] or 0
+    blocks = max(1, -(-chars // block_chars))
+    for block in range(blocks):
+        rows = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).toPandas()
+        yield uuid.uuid4().hex, benchmark.sparkSession.sparkContext.broadcast(PassageIndex.build(rows, edits, longest))
+
+
 def find_passages(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -182,19 +213,13 @@ def find_passages(
 
     The benchmark is matched in blocks of about ``block_chars`` characters,
     each sent to all tasks; a larger one takes more blocks, not more memory."""
-    spark = docs.sparkSession
     texts = docs.where("text is not null").select(F.col(id_column).alias("id"), F.col("text").cast("string").alias("text"))
-    items = benchmark.where("text is not null").select(F.col(item_column).alias("id"), "text").distinct()
-    kinds = texts.schema["id"].dataType.simpleString(), items.schema["id"].dataType.simpleString()
+    kinds = texts.schema["id"].dataType.simpleString(), benchmark.schema[item_column].dataType.simpleString()
     schema = f"`{id_column}` {kinds[0]}, `{item_column}` {kinds[1]}, start bigint, end bigint, edits int"
-    chars = items.agg(F.sum(F.length("text"))).first()[0] or 0
-    blocks = max(1, -(-chars // block_chars))
     found = None
-    for block in range(blocks):
-        rows = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).toPandas()
-        index = spark.sparkContext.broadcast(PassageIndex.build(rows, edits, longest))
+    for name, index in benchmark_blocks(benchmark, edits, longest, block_chars, item_column):
 
-        def run(batches: Iterator[pd.DataFrame], index=index, name=uuid.uuid4().hex) -> Iterator[pd.DataFrame]:
+        def run(batches: Iterator[pd.DataFrame], index=index, name=name) -> Iterator[pd.DataFrame]:
             find = held(name, lambda: index.value).find
             for batch in batches:
                 out = [(i, *hit) for i, text in zip(batch["id"], batch["text"]) for hit in find(text)]
@@ -213,7 +238,27 @@ def contaminated_documents(spark: SparkSession, root: str) -> DataFrame:
     return find_passages(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
 
 
-def without_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that hold no benchmark item."""
-    found = find_passages(docs, benchmark).select("doc_id").distinct()
-    return docs.join(found, "doc_id", "left_anti").select(docs.columns)
+def without_benchmark(
+    docs: DataFrame,
+    benchmark: DataFrame,
+    edits: float = 0.1,
+    longest: int = 200,
+    block_chars: int = 2_000_000,
+    item_column: str = "item_id",
+) -> DataFrame:
+    """The documents that hold no benchmark item, by the rules of
+    ``find_passages``. Each row is judged by its own text, whatever its id; a
+    null text holds nothing."""
+
+    def holds_none(name: str, index: Broadcast) -> Column:
+        @F.pandas_udf("boolean")
+        def clean(series: Iterator[pd.Series]) -> Iterator[pd.Series]:
+            find = held(name, lambda: index.value).find
+            for texts in series:
+                yield pd.Series([not t or next(find(t), None) is None for t in texts], dtype=bool)
+
+        return clean("text")
+
+    for name, index in benchmark_blocks(benchmark, edits, longest, block_chars, item_column):
+        docs = docs.where(holds_none(name, index))
+    return docs
