@@ -153,10 +153,11 @@ class Languages:
         letters_in = np.maximum(size, 1)
         return bits / letters_in[:, None], size, np.bincount(owner, least, len(texts)) / letters_in
 
-    def predict(self, texts: list[str]) -> list[tuple[str, float]]:
+    def predict(self, texts: list[str], limited: bool = False) -> list[tuple[str, float]]:
         """Language and score of each text: how much cheaper the best language
         is than the next, from 0 (a tie; the first name wins) to 1. Texts without
-        letters, or beyond the limit of their best language, are ``und``."""
+        letters are ``und``, as are, if ``limited``, those beyond the limit of
+        their best language."""
         costs, size, least = self.costs(texts)
         group = np.searchsorted(LENGTHS, size)
         out = []
@@ -165,7 +166,7 @@ class Languages:
                 out.append((UNKNOWN, 0.0))
                 continue
             order = np.argsort(own, kind="stable")
-            limits = self.limits.get(self.names[order[0]])
+            limits = self.limits.get(self.names[order[0]]) if limited else None
             if limits is not None and least[i] > limits[group[i]]:
                 out.append((UNKNOWN, 0.0))
                 continue
@@ -181,10 +182,15 @@ def learn_languages(
     order of their ids' hashes. Every fourth serves to fit the limits, as do some
     after the first ``sample_rows`` others, which give ``sample_chars``
     characters, an equal share from each text at least."""
-    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64(id_column), "text"))
+    known = labelled.where("lang is not null and text is not null")
+    known = known.select("lang", F.xxhash64(id_column).alias("nth"), "text")
+    # Only hashes go to one task per language; the texts follow where theirs is low enough.
+    order = F.row_number().over(Window.partitionBy("lang").orderBy("nth"))
+    last = known.select("lang", "nth").withColumn("place", order).where(F.col("place") <= 4 * sample_rows)
+    last = last.groupBy(F.col("lang").alias("of_lang")).agg(F.max("nth").alias("last"))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("nth", "text"))
     rows = (
-        labelled.where("lang is not null and text is not null")
-        .select(id_column, "lang", "text")
+        known.join(F.broadcast(last), (F.col("lang") == F.col("of_lang")) & (F.col("nth") <= F.col("last")))  # a row per language
         .withColumn("place", place)
         .where(F.col("place") <= 4 * sample_rows)
         .withColumn("outside", (F.col("place") % 4 == 0) | (F.col("place") > sample_rows * 4 / 3))
@@ -206,9 +212,9 @@ def learn_languages(
     return languages
 
 
-def language_of(spark: SparkSession, languages: Languages, text: Column) -> Column:
-    """A struct ``lang_pred, score`` for each text. Null texts, texts without
-    letters and those in none of the languages give ``und`` and 0."""
+def language_of(spark: SparkSession, languages: Languages, text: Column, limited: bool = False) -> Column:
+    """A struct ``lang_pred, score`` for each text. Null texts and texts without
+    letters give ``und`` and 0; if ``limited``, so do those in no language."""
     shared = spark.sparkContext.broadcast(languages)  # bounded by the samples' size
     model = uuid.uuid4().hex
 
@@ -216,7 +222,7 @@ def language_of(spark: SparkSession, languages: Languages, text: Column) -> Colu
     def predict(series: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         known = held(model, lambda: shared.value)
         for texts in series:
-            found = [x for group in batches_by_size(texts.fillna("")) for x in known.predict(group)]
+            found = [x for group in batches_by_size(texts.fillna("")) for x in known.predict(group, limited)]
             yield pd.DataFrame(found, columns=["lang_pred", "score"])
 
     return predict(text)
@@ -236,6 +242,6 @@ def with_known_language(docs: DataFrame, least: float = 0.002) -> DataFrame:
     """The documents whose text is in one of the languages that the table's own
     ``lang`` column names: no letters, far more bits a letter than labelled texts
     take, or hardly a difference between two languages, rejects."""
-    languages = learn_languages(docs)
-    found = docs.withColumn("found", language_of(docs.sparkSession, languages, F.col("text")))
-    return found.where((F.col("found.lang_pred") != UNKNOWN) & (F.col("found.score") >= least)).select(docs.columns)
+    found = language_of(docs.sparkSession, learn_languages(docs), F.col("text"), limited=True)
+    rows = docs.select(F.struct("*").alias("row"), found.alias("found"))
+    return rows.where((F.col("found.lang_pred") != UNKNOWN) & (F.col("found.score") >= least)).select("row.*")
