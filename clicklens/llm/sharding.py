@@ -51,8 +51,8 @@ def shard_documents(
     ``text_crc32``, ``shard`` (from 0) and ``slot``, its gapless place there.
 
     Shards get nearly equal sizes; tokens (by default: those of the 32k piece
-    tokenizer) and rows are balanced with them. Rows with equal texts share a shard, unless together
-    they pass an eighth of a shard: such a group is split. A null text counts as
+    tokenizer) and rows are balanced with them. Rows with equal texts share a shard;
+    only a group larger than a shard is split. A null text counts as
     empty. Repeated rows each get a slot. Other columns are not read."""
     text = F.coalesce(docs[text_column].cast("string"), F.lit(""))
     if tokens is None:
@@ -70,10 +70,11 @@ def shard_documents(
     sums = [F.sum("size").alias("size"), F.sum("tokens").alias("tokens"), F.count(F.lit(1)).alias("rows")]
     groups = rows.groupBy("text_hash", "text_crc32").agg(*sums)
     total = rows.agg(*sums).first()
-    most = {m: max(1, (total[m] or 0) // (8 * shards)) for m in MEASURES}
+    shard_size = max(1, (total["size"] or 0) // shards)
     # At most 24 groups a shard can pass an eighth in one of three measures.
-    large = groups.select("text_hash", "text_crc32", F.greatest(*[F.ceil(F.col(m) / most[m]) for m in MEASURES]).alias("cuts"))
-    large = F.broadcast(large.where("cuts > 1"))
+    alone = [F.col(m) * 8 * shards > (total[m] or 0) for m in MEASURES]
+    large = groups.where(alone[0] | alone[1] | alone[2])
+    large = F.broadcast(large.select("text_hash", "text_crc32", F.ceil(F.col("size") / shard_size).alias("cuts")))
     parcel = F.when(F.col("cuts").isNull(), F.pmod("text_hash", F.lit(PARCELS))).otherwise(
         F.xxhash64("text_hash", F.pmod(F.xxhash64("id", F.lit("cut")), "cuts")).bitwiseOR(F.lit(-(2**63)))
     )
