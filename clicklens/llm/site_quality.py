@@ -150,13 +150,13 @@ def score_documents(
     paths = shrunk(paths.join(hosts, "site_host"), F.col("host_share"))
     paths = written(paths.select("site_host", "site_path", F.col("share").alias("path_share")), "paths")
     scored = (
-        docs.withColumns({"site_host": host, "site_path": path, "evidence": score(F.col("text"))})
+        docs.select(F.struct("*").alias("row"), host.alias("site_host"), path.alias("site_path"), score("text").alias("evidence"))
         .join(hosts, "site_host", "left")
         .join(paths, ["site_host", "site_path"], "left")
         .withColumn("site_share", F.coalesce("path_share", "host_share", overall))
     )
     odds = F.log(F.col("site_share") / (1 - F.col("site_share"))) + F.col("evidence")
-    return scored.withColumn("quality", 1 / (1 + F.exp(-odds))).select(*docs.columns, *new)
+    return scored.withColumn("quality", 1 / (1 + F.exp(-odds))).select("row.*", *new)
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
@@ -168,4 +168,5 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
 
 def good_documents(docs: DataFrame, labels: DataFrame, least: float = 0.5) -> DataFrame:
     """The documents that are good with a probability of at least ``least``."""
-    return score_documents(docs, labels).where(F.col("quality") >= least).select(docs.columns)
+    rows = docs.select("doc_id", "text", "source", "lang", F.struct("*").alias("row"))
+    return score_documents(rows, labels).where(F.col("quality") >= least).select("row.*")
