@@ -62,6 +62,14 @@ WITH c AS ({CLEAN_CLICKS_SQL})
 SELECT click_date, province_id, city_id, ad_id, count(*) AS clicks FROM c GROUP BY ALL
 """
 
+AD_CLICK_TREND_SQL = f"""
+WITH c AS ({CLEAN_CLICKS_SQL}),
+m AS (SELECT ad_id, date_trunc('minute', click_ts) AS minute, count(*) AS clicks FROM c GROUP BY ALL)
+SELECT ad_id, minute, clicks, CAST(sum(clicks) OVER (
+    PARTITION BY ad_id ORDER BY minute RANGE BETWEEN INTERVAL 59 MINUTE PRECEDING AND CURRENT ROW) AS BIGINT) AS hour_clicks
+FROM m
+"""
+
 STREAM_AD_PROVINCE_TOP_N_SQL = f"""
 WITH c AS ({CLEAN_CLICKS_SQL}),
 s AS (SELECT click_date, province_id, ad_id, count(*) AS clicks FROM c GROUP BY ALL),

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from clicklens.operators import ads as ad_ops
 from clicklens.sources import derby_memory_url, read_table, scan_jdbc, sink_jdbc, work_dir
 from clicklens.streaming import ads as ad_stream
+from clicklens.streaming import trends
 from clicklens.streaming import wordcount as wc
 from clicklens.streaming.sinks import read_batches, run_available, write_batch
 from clicklens.streaming.sources import table_stream
@@ -150,6 +151,20 @@ def ad_click_realtime_job(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def ad_click_trend_job(spark: SparkSession, root: str) -> DataFrame:
+    """Each ad's clicks per minute and over the hour up to it, kept in a
+    database by a live stream. The stream runs in five-second batches; this job
+    stops it when it has caught up with the click log."""
+    _, ckpt = _dirs(spark, "ad_click_trend_job")
+    url = _private_db()
+    query = trends.start_trends(_messages(spark, root), _blocklist(spark, root), ckpt, url)
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    return trends.read_trends(spark, url)
+
+
 def sink_jdbc_job(spark: SparkSession, root: str) -> DataFrame:
     """Heavy clickers appended with a write time to a new database table,
     read back without the write time."""

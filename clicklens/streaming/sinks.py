@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from clicklens.sources.jdbc import write_jdbc
+from clicklens.sources.jdbc import store_batch
 from clicklens.streaming.sources import path_exists
 
 
@@ -31,13 +31,19 @@ def write_batch_by(df: DataFrame, path: str, batch_id: int, key: str) -> None:
     )
 
 
-def batch_writer(path: str) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function writing each batch to ``path``."""
-
-    def write(df: DataFrame, batch_id: int) -> None:
-        write_batch(df, path, batch_id)
-
-    return write
+def start_batches(
+    stream: DataFrame,
+    checkpoint: str,
+    on_batch: Callable[[DataFrame, int], None],
+    output_mode: str = "update",
+    every: str | None = None,
+) -> StreamingQuery:
+    """Start a stream through ``on_batch``. With ``every`` (such as ``"5
+    seconds"``) it runs a batch at that pace until it is stopped, else it stops
+    when it has processed everything available now. A later start with the same
+    checkpoint goes on after the last committed batch."""
+    writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint).foreachBatch(on_batch)
+    return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
 
 def run_available(
@@ -45,20 +51,9 @@ def run_available(
     checkpoint: str,
     on_batch: Callable[[DataFrame, int], None],
     output_mode: str = "update",
-    query_name: str | None = None,
 ) -> StreamingQuery:
-    """Process everything available now through ``on_batch`` and stop. A
-    later call with the same checkpoint resumes after the last committed
-    batch."""
-    writer = (
-        stream.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(on_batch)
-        .trigger(availableNow=True)
-    )
-    if query_name:
-        writer = writer.queryName(query_name)
-    q = writer.start()
+    """``start_batches`` for everything available now; returns when done."""
+    q = start_batches(stream, checkpoint, on_batch, output_mode)
     q.awaitTermination()
     if q.exception() is not None:
         raise RuntimeError(str(q.exception()))
@@ -93,16 +88,12 @@ def read_last_batch(spark: SparkSession, path: str, schema: str | None = None) -
     return read_latest(spark, path, [], schema)
 
 
-def jdbc_appender(url: str, table: str, write_time_col: str = "write_time") -> Callable[[DataFrame, int], None]:
-    """A batch function appending rows with a write time and the batch id.
-    Readers deduplicate on (batch_id, key) when a batch was replayed."""
+def jdbc_appender(url: str, table: str, run: str, write_time_col: str = "write_time") -> Callable[[DataFrame, int], None]:
+    """A batch function appending rows with a write time and the batch id, once
+    for each batch of the stream ``run``, however often it is replayed."""
 
     def append(df: DataFrame, batch_id: int) -> None:
-        write_jdbc(
-            df.withColumn("batch_id", F.lit(batch_id)).withColumn(write_time_col, F.current_timestamp()),
-            url,
-            table,
-            "append",
-        )
+        stamped = df.withColumn("batch_id", F.lit(batch_id)).withColumn(write_time_col, F.current_timestamp())
+        store_batch(stamped, url, table, run, batch_id)
 
     return append
