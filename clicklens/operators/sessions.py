@@ -23,17 +23,17 @@ STEP_BUCKETS = [
     ("1_3", 1, 3),
     ("4_6", 4, 6),
     ("7_9", 7, 9),
-    ("10_30", 10, 29),
-    ("30_60", 30, 59),
+    ("10_29", 10, 29),
+    ("30_59", 30, 59),
     ("60", 60, None),
 ]
 
 # Visit-length buckets in seconds: (label, lowest, highest), half-open [lo, hi).
 VISIT_BUCKETS = [
     ("0s", 0, 1),
-    ("1s_3s", 1, 4),
-    ("4s_6s", 4, 7),
-    ("7s_9s", 7, 10),
+    ("1s_4s", 1, 4),
+    ("4s_7s", 4, 7),
+    ("7s_10s", 7, 10),
     ("10s_30s", 10, 30),
     ("30s_60s", 30, 60),
     ("1m_3m", 60, 180),

@@ -81,10 +81,10 @@ SESSION_STEP_DISTRIBUTION_SQL = """
 WITH s AS (SELECT session_id, count(*) AS n FROM user_visit_action GROUP BY session_id),
 b AS (
     SELECT CASE WHEN n <= 3 THEN '1_3' WHEN n <= 6 THEN '4_6' WHEN n <= 9 THEN '7_9'
-                WHEN n <= 29 THEN '10_30' WHEN n <= 59 THEN '30_60' ELSE '60' END AS bucket
+                WHEN n <= 29 THEN '10_29' WHEN n <= 59 THEN '30_59' ELSE '60' END AS bucket
     FROM s
 ),
-names(bucket) AS (VALUES ('1_3'), ('4_6'), ('7_9'), ('10_30'), ('30_60'), ('60'))
+names(bucket) AS (VALUES ('1_3'), ('4_6'), ('7_9'), ('10_29'), ('30_59'), ('60'))
 SELECT names.bucket, CAST(count(b.bucket) AS BIGINT) AS sessions,
        count(b.bucket) / (SELECT count(*) FROM s)::DOUBLE AS ratio
 FROM names LEFT JOIN b USING (bucket) GROUP BY names.bucket
@@ -97,13 +97,13 @@ WITH s AS (
     FROM user_visit_action GROUP BY session_id
 ),
 b AS (
-    SELECT CASE WHEN v < 1 THEN '0s' WHEN v < 4 THEN '1s_3s' WHEN v < 7 THEN '4s_6s'
-                WHEN v < 10 THEN '7s_9s' WHEN v < 30 THEN '10s_30s' WHEN v < 60 THEN '30s_60s'
+    SELECT CASE WHEN v < 1 THEN '0s' WHEN v < 4 THEN '1s_4s' WHEN v < 7 THEN '4s_7s'
+                WHEN v < 10 THEN '7s_10s' WHEN v < 30 THEN '10s_30s' WHEN v < 60 THEN '30s_60s'
                 WHEN v < 180 THEN '1m_3m' WHEN v < 600 THEN '3m_10m' WHEN v < 1800 THEN '10m_30m'
                 ELSE '30m' END AS bucket
     FROM s
 ),
-names(bucket) AS (VALUES ('0s'), ('1s_3s'), ('4s_6s'), ('7s_9s'), ('10s_30s'), ('30s_60s'),
+names(bucket) AS (VALUES ('0s'), ('1s_4s'), ('4s_7s'), ('7s_10s'), ('10s_30s'), ('30s_60s'),
                          ('1m_3m'), ('3m_10m'), ('10m_30m'), ('30m'))
 SELECT names.bucket, CAST(count(b.bucket) AS BIGINT) AS sessions,
        count(b.bucket) / (SELECT count(*) FROM s)::DOUBLE AS ratio
@@ -214,19 +214,19 @@ lengths AS (
 labelled AS (
     SELECT task_id, 'step_length' AS kind,
            CASE WHEN steps <= 3 THEN '1_3' WHEN steps <= 6 THEN '4_6' WHEN steps <= 9 THEN '7_9'
-                WHEN steps <= 29 THEN '10_30' WHEN steps <= 59 THEN '30_60' ELSE '60' END AS bucket
+                WHEN steps <= 29 THEN '10_29' WHEN steps <= 59 THEN '30_59' ELSE '60' END AS bucket
     FROM lengths
     UNION ALL
     SELECT task_id, 'visit_length',
-           CASE WHEN v < 1 THEN '0s' WHEN v < 4 THEN '1s_3s' WHEN v < 7 THEN '4s_6s'
-                WHEN v < 10 THEN '7s_9s' WHEN v < 30 THEN '10s_30s' WHEN v < 60 THEN '30s_60s'
+           CASE WHEN v < 1 THEN '0s' WHEN v < 4 THEN '1s_4s' WHEN v < 7 THEN '4s_7s'
+                WHEN v < 10 THEN '7s_10s' WHEN v < 30 THEN '10s_30s' WHEN v < 60 THEN '30s_60s'
                 WHEN v < 180 THEN '1m_3m' WHEN v < 600 THEN '3m_10m' WHEN v < 1800 THEN '10m_30m'
                 ELSE '30m' END
     FROM lengths
 ),
 names(kind, bucket) AS (VALUES ('step_length', '1_3'), ('step_length', '4_6'), ('step_length', '7_9'),
-    ('step_length', '10_30'), ('step_length', '30_60'), ('step_length', '60'),
-    ('visit_length', '0s'), ('visit_length', '1s_3s'), ('visit_length', '4s_6s'), ('visit_length', '7s_9s'),
+    ('step_length', '10_29'), ('step_length', '30_59'), ('step_length', '60'),
+    ('visit_length', '0s'), ('visit_length', '1s_4s'), ('visit_length', '4s_7s'), ('visit_length', '7s_10s'),
     ('visit_length', '10s_30s'), ('visit_length', '30s_60s'), ('visit_length', '1m_3m'),
     ('visit_length', '3m_10m'), ('visit_length', '10m_30m'), ('visit_length', '30m')),
 grid AS (SELECT t.task_id, names.kind, names.bucket FROM t, names),

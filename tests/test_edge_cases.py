@@ -127,7 +127,7 @@ def test_session_step_distribution(spark):
     for sid, n in enumerate([1, 3, 4, 6, 7, 9, 10, 29, 30, 59, 60]):
         rows += [{"session_id": sid, "action_time": "2026-11-01 00:00:00"}] * n
     got = {r.bucket: r.sessions for r in sessions.session_step_distribution(actions(spark, rows)).collect()}
-    assert got == {"1_3": 2, "4_6": 2, "7_9": 2, "10_30": 2, "30_60": 2, "60": 1}
+    assert got == {"1_3": 2, "4_6": 2, "7_9": 2, "10_29": 2, "30_59": 2, "60": 1}
 
 
 def test_session_duration_distribution(spark):
@@ -138,7 +138,7 @@ def test_session_duration_distribution(spark):
         rows.append({"session_id": sid, "action_time": f"2026-11-01 00:{m:02d}:{s:02d}"})
     rows.append({"session_id": 99, "action_time": "bad"})
     got = {r.bucket: (r.sessions, r.ratio) for r in sessions.session_duration_distribution(actions(spark, rows)).collect()}
-    assert got["0s"][0] == 2 and got["1s_3s"][0] == 2 and got["4s_6s"][0] == 1
+    assert got["0s"][0] == 2 and got["1s_4s"][0] == 2 and got["4s_7s"][0] == 1
     assert got["10m_30m"][0] == 1 and got["30m"][0] == 1
     assert sum(v[0] for v in got.values()) == 7 and len(got) == 10
     assert sum(v[1] for v in got.values()) == pytest.approx(1.0)

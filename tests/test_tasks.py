@@ -89,7 +89,7 @@ def test_task_reports_on_odd_tasks(spark, scratch):
     assert len(bad) == 16 and all(r.sessions == 0 and r.ratio is None for r in bad)
     visits = {r.bucket: r.sessions for r in shares.where((F.col("task_id") == 2) & (F.col("kind") == "visit_length"))
               .collect()}
-    assert visits["4s_6s"] == 1 and visits["0s"] == 1 and sum(visits.values()) == 2
+    assert visits["4s_7s"] == 1 and visits["0s"] == 1 and sum(visits.values()) == 2
     prods = product_plans.area_top3_product_report(spark, root).collect()
     assert [(r.task_id, r.area, r.product_id, r.click_count) for r in prods] == [(7, "north", 3, 1)]
 
