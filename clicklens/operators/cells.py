@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clicklens.sources.text import read_lines
+
 CELL = ["row_key", "family", "qualifier"]
 VERSION = CELL + ["ts"]
 COLUMNS = ["row_key", "family", "qualifier", "ts", "value"]
@@ -101,17 +103,11 @@ def write_cells(cells: DataFrame, location: str) -> None:
     ).parquet(location)
 
 
-def cells_as_of(cells: DataFrame, before_ts: int) -> DataFrame:
-    """Visible cells as they were before ``before_ts`` (epoch ms)."""
-    return scan_latest(cells.where(F.col("ts") < before_ts))
-
-
 def import_cells(spark, path: str, location: str, existing: DataFrame | None = None) -> DataFrame:
     """Bulk-load five-field tab-separated cell lines from the folder ``path``
     onto ``existing`` cells (an empty table when absent) and write the result
     to the new ``location``; returns the stored table."""
-    lines = spark.read.option("recursiveFileLookup", "true").text(path).select(F.col("value").alias("line"))
-    loaded = collapse_versions(parse_cell_lines(lines))
+    loaded = collapse_versions(parse_cell_lines(read_lines(spark, path)))
     result = loaded if existing is None else cells_put(existing, loaded)
     write_cells(result, location)
     return spark.read.parquet(location).select(*COLUMNS)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicklens.operators import cells as ops
-from clicklens.sources import read_table, work_dir
+from clicklens.sources import read_lines, read_table, work_dir
 
 
 def stored_cells(spark: SparkSession, root: str) -> DataFrame:
@@ -55,7 +55,7 @@ def cells_export_job(spark: SparkSession, root: str) -> DataFrame:
     returns the lines read back."""
     out = work_dir(spark, "cells_export")
     ops.export_cells(read_table(spark, root, "cell_versions"), out)
-    return spark.read.text(out).select(F.col("value").alias("line"))
+    return read_lines(spark, out)
 
 
 def cells_drop_family(spark: SparkSession, root: str) -> DataFrame:

@@ -12,18 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicklens.operators import graph, movies, scores, traffic, wordcount
-from clicklens.sources import read_table, sink_delimited, sink_partitioned, work_dir
-from clicklens.sources.text import scan_text_by_folder
+from clicklens.sources import read_lines, read_table, scan_text, sink_delimited, sink_partitioned, work_dir
 
 
 def _table(spark, root, name):
     return read_table(spark, root, name)
 
 
-def _read_tsv_lines(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.text(path).select(F.col("value").alias("line"))
-
-
 # Tokens of a comma-separated line: trailing empty tokens dropped, a line of
 # only commas gives none, an empty line gives one '' token.
 _COMMA_TOKENS_SQL = """
@@ -205,21 +200,23 @@ SELECT word, file_path, count, count(*) OVER (PARTITION BY word) AS files FROM w
 """
 
 
-def word_count_job(spark: SparkSession, root: str) -> DataFrame:
-    """Count comma-separated tokens over all text lines and write
+def word_count_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Count comma-separated tokens over all text files of a folder and write
     ``word TAB count`` lines to a new output folder; returns the counts read
     back from that folder."""
     out = work_dir(spark, "word_count")
-    counts = wordcount.word_count(_table(spark, root, "text_lines"), "line", ",")
-    sink_delimited(counts, out, "\t", "errorifexists")
-    back = spark.read.text(out)
+    sink_delimited(wordcount.word_count(read_lines(spark, folder), "line", ","), out, "\t", "errorifexists")
     pattern = r"(?s)^(.*)\t([0-9]+)\z"
-    return back.select(
-        F.regexp_extract("value", pattern, 1).alias("word"),
-        F.regexp_extract("value", pattern, 2).cast("bigint").alias("count"),
+    return read_lines(spark, out).select(
+        F.regexp_extract("line", pattern, 1).alias("word"), F.regexp_extract("line", pattern, 2).cast("bigint").alias("count")
     )
 
 
+def word_index_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Inverted index over all text files of a folder."""
+    return wordcount.word_index(scan_text(spark, folder))
+
+
 def explode_tokens(spark: SparkSession, root: str) -> DataFrame:
     return wordcount.explode_tokens(_table(spark, root, "text_lines"), "line", ",", ["file_path", "line_no"])
 
@@ -237,8 +234,8 @@ def flow_sum_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_totals(spark: SparkSession, path: str) -> DataFrame:
-    f = F.split(F.col("value"), "\t", -1)
-    return spark.read.text(path).select(
+    f = F.split(F.col("line"), "\t", -1)
+    return read_lines(spark, path).select(
         F.get(f, 0).alias("phone"),
         F.get(f, 1).cast("bigint").alias("up"),
         F.get(f, 2).cast("bigint").alias("down"),
@@ -253,8 +250,8 @@ def flow_sort_job(spark: SparkSession, root: str) -> DataFrame:
     ordered = traffic.traffic_sorted(totals)
     out = work_dir(spark, "flow_sort")
     sink_delimited(ordered, out, "\t", "errorifexists")
-    f = F.split(F.col("value"), "\t", -1)
-    return spark.read.text(out).select(
+    f = F.split(F.col("line"), "\t", -1)
+    return read_lines(spark, out).select(
         F.get(f, 0).cast("bigint").alias("position"),
         F.get(f, 1).alias("phone"),
         F.get(f, 2).cast("bigint").alias("up"),
@@ -278,7 +275,7 @@ def sink_delimited_job(spark: SparkSession, root: str) -> DataFrame:
             raise
     else:
         raise RuntimeError("error mode wrote over an existing folder")
-    return _read_tsv_lines(spark, out)
+    return read_lines(spark, out)
 
 
 def secondary_sort_job(spark: SparkSession, root: str) -> DataFrame:
@@ -320,15 +317,15 @@ def sink_partitioned_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def movie_reduce_join_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Movies with their ratings, from a folder of text files told apart by
-    name: each file's lines lie in ``file_name=<name>``."""
-    return movies.reduce_side_join(scan_text_by_folder(spark, folder, "file_name"))
+    """Movies with their ratings, from a folder with ``movies.dat`` and files
+    whose names start with ``ratings``."""
+    return movies.reduce_side_join(scan_text(spark, folder))
 
 
 def movie_rating_report_job(spark: SparkSession, folder: str) -> DataFrame:
     """Movies of each genre ranked by average rating, from the same kind of
     folder. Lines without a readable rating go to a quarantine folder."""
-    files = scan_text_by_folder(spark, folder, "file_name")
+    files = scan_text(spark, folder)
     movies.rating_rejects(files).write.parquet(f"{work_dir(spark, 'movie_ratings')}/quarantine")
     return movies.rating_report(files)
 

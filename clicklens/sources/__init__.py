@@ -2,9 +2,9 @@
 
 from clicklens.sources.tables import read_table, work_dir
 from clicklens.sources.text import (
+    read_lines,
     scan_text,
     scan_delimited,
-    scan_tag_by_file,
     scan_json,
     scan_date_range,
 )
@@ -19,9 +19,9 @@ from clicklens.sources.files import file_inventory
 __all__ = [
     "read_table",
     "work_dir",
+    "read_lines",
     "scan_text",
     "scan_delimited",
-    "scan_tag_by_file",
     "scan_json",
     "scan_date_range",
     "sink_delimited",

@@ -9,22 +9,26 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
-def scan_text(spark: SparkSession, path: str, recursive: bool = True) -> DataFrame:
-    """One row per line of a file or folder: ``file_name``, ``line``.
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines (``line``) of a text file or of all files below a folder. Only
+    line feeds end lines, so a carriage return stays part of its line."""
+    return _lines(spark, path).select(F.col("value").alias("line"))
 
-    ``file_name`` comes from the file metadata, so mixed inputs can be told
-    apart without a per-file read."""
-    return (
-        spark.read.option("recursiveFileLookup", str(recursive).lower())
-        .text(path)
-        .select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("line"))
-    )
+
+def _lines(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n").text(path)
 
 
-def scan_text_by_folder(spark: SparkSession, path: str, key: str) -> DataFrame:
-    """Lines of text files that lie in folders named ``key=<value>``, with that
-    value as text. Lines end at line feeds only."""
-    return spark.read.schema(f"line string, `{key}` string").option("lineSep", "\n").text(path)
+def scan_text(spark: SparkSession, path: str) -> DataFrame:
+    """Lines of an ordinary folder of text files, told apart by name:
+    ``file_name``, ``file_path`` (the path below the folder, from its slash on)
+    and ``line``."""
+    folder = path.rstrip("/")
+    folder = folder.partition(":")[2] or folder
+    below = F.substring_index("_metadata.file_path", folder, -1)
+    return _lines(spark, path).select(
+        F.col("_metadata.file_name").alias("file_name"), below.alias("file_path"), F.col("value").alias("line")
+    )
 
 
 def scan_delimited(
@@ -46,11 +50,6 @@ def scan_delimited(
     )
 
 
-def scan_tag_by_file(spark: SparkSession, path: str) -> DataFrame:
-    """Lines of every file under ``path`` tagged with their file name."""
-    return scan_text(spark, path)
-
-
 def scan_json(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
     """JSON-lines files; the schema is inferred unless given."""
     reader = spark.read

@@ -48,28 +48,6 @@ def table_stream(
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
 
 
-def file_lines_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Lines of text files dropped into ``path``: ``file_name``, ``line_no``
-    (from 1 within the file) and ``line``. Each new file is read once, also
-    across restarts (the source logs the files it has seen in the
-    checkpoint). Files are read whole so lines can be numbered."""
-    reader = spark.readStream
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    files = reader.text(path, wholetext=True).select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("text"))
-    # A final newline ends the last line rather than starting an empty one.
-    body = F.regexp_replace(F.col("text"), r"\n\z", "")
-    lines = F.when(F.col("text") == "", F.array().cast("array<string>")).otherwise(F.split(body, "\n", -1))
-    return files.select("file_name", F.posexplode(lines).alias("pos", "line")).select(
-        "file_name", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line"
-    )
-
-
-def text_lines_stream(spark: SparkSession, path: str) -> DataFrame:
-    """Lines of text files dropped into ``path`` (one row per line)."""
-    return spark.readStream.text(path).select(F.col("value").alias("line"))
-
-
 def kafka_values(
     spark: SparkSession, bootstrap_servers: str, topics: list[str], starting_offsets: str = "earliest"
 ) -> DataFrame:

@@ -16,9 +16,11 @@ from tests.oracle import assert_same, duck
     ],
 )
 def test_job_from_text_folder(spark, small_root, scratch, job, sql):
-    files = read_table(spark, small_root, "movie_files").select("line", "file_name")
-    files.write.partitionBy("file_name").text(f"{scratch}/files")
-    assert_same(job(spark, f"{scratch}/files"), duck(small_root), sql)
+    rows = read_table(spark, small_root, "movie_files").select("line", "file_name").where("line is not null")
+    for name, own in rows.toPandas().groupby("file_name"):
+        with open(f"{scratch}/{name}", "w", encoding="utf-8", newline="") as f:
+            f.writelines(f"{line}\n" for line in own["line"])
+    assert_same(job(spark, scratch), duck(small_root), sql)
 
 
 def test_ratings_round_half_up_and_bad_ones_are_set_aside(spark):

@@ -50,7 +50,6 @@ CASES = [
     (cleaning.clean_string_columns, cleaning.CLEAN_STRING_COLUMNS_SQL),
     (ads.province_top_ads, ads.PROVINCE_TOP_ADS_SQL),
     (ads.elapsed_times, ads.ELAPSED_TIMES_SQL),
-    (jobs.word_count_job, jobs.WORD_COUNT_JOB_SQL),
     (jobs.explode_tokens, jobs.EXPLODE_TOKENS_SQL),
     (jobs.flow_sum_job, jobs.FLOW_SUM_JOB_SQL),
     (jobs.flow_sort_job, jobs.FLOW_SORT_JOB_SQL),

@@ -6,7 +6,11 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
+from tests.oracle import assert_same, duck
+from clicklens.operators.cells import export_cells, import_cells
+from clicklens.plans import jobs
 from clicklens.sources import (
+    read_table,
     derby_memory_url,
     file_inventory,
     scan_delimited,
@@ -107,3 +111,22 @@ def test_file_inventory_and_tagged_text(spark, scratch):
     assert inv == {"x.txt": len("hello\nwörld\n".encode()), "y.txt": 1}
     lines = sorted((r.file_name, r.line) for r in scan_text(spark, base).collect())
     assert lines == [("x.txt", "hello"), ("x.txt", "wörld"), ("y.txt", "")]
+
+
+def test_carriage_returns_survive_text_files(spark, scratch):
+    os.makedirs(f"{scratch}/in/deep")
+    for name, text in {"a.txt": "x\r,y,x\r\n", "deep/b.txt": "x\r,z\n"}.items():
+        with open(f"{scratch}/in/{name}", "w", newline="") as f:
+            f.write(text)
+    counts = {r.word: r["count"] for r in jobs.word_count_job(spark, f"{scratch}/in").collect()}
+    assert counts == {"x\r": 3, "y": 1, "z": 1}
+    index = {(r.word, r.file_path): (r["count"], r.files) for r in jobs.word_index_job(spark, f"{scratch}/in").collect()}
+    assert index == {("x", "/a.txt"): (2, 2), ("x", "/deep/b.txt"): (1, 2), ("y", "/a.txt"): (1, 1), ("z", "/deep/b.txt"): (1, 1)}
+    cells = [("r", "f", "q", 5, "one\rtwo\r"), ("r", "f", "p", 5, "")]
+    export_cells(spark.createDataFrame(cells, "row_key string, family string, qualifier string, ts bigint, value string"), f"{scratch}/cells")
+    assert {tuple(r) for r in import_cells(spark, f"{scratch}/cells", f"{scratch}/table").collect()} == set(cells)
+
+
+def test_word_count_of_a_text_folder(spark, small_root, scratch):
+    read_table(spark, small_root, "text_lines").select("line").write.text(f"{scratch}/in")
+    assert_same(jobs.word_count_job(spark, f"{scratch}/in"), duck(small_root), jobs.WORD_COUNT_JOB_SQL)

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from clicklens.operators import wordcount
 from clicklens.streaming import ads as ad_stream
 from clicklens.streaming import wordcount as wc
+from clicklens.streaming.filelines import run_file_lines
 from clicklens.streaming.sinks import read_batches, run_available, write_batch
-from clicklens.streaming.sources import file_lines_stream
 from clicklens.sources import derby_memory_url, scan_jdbc
 
 LINE_SCHEMA = "line string, arrived_at timestamp"
@@ -67,19 +67,28 @@ def test_replayed_batch_replaces_its_output(spark, scratch):
 def test_file_lines_read_once_across_restarts(spark, scratch):
     src, out, ckpt = (os.path.join(scratch, x) for x in ("in", "out", "ckpt"))
     os.makedirs(src)
-    with open(os.path.join(src, "f1.txt"), "w", encoding="utf-8") as fh:
-        fh.write("first\n\nthird 凬\n")
 
-    def run():
-        run_available(file_lines_stream(spark, src), ckpt, lambda df, b: write_batch(df, out, b), "append")
-
-    run()
-    with open(os.path.join(src, "f2.txt"), "w", encoding="utf-8") as fh:
-        fh.write("x\n")
-    run()
-    run()
-    got = sorted((r.file_name, r.line_no, r.line) for r in spark.read.parquet(out).collect())
-    assert got == [("f1.txt", 1, "first"), ("f1.txt", 2, ""), ("f1.txt", 3, "third 凬"), ("f2.txt", 1, "x")]
+    def add(name, text):
+        with open(os.path.join(src, name), "w", encoding="utf-8", newline="") as fh:
+            fh.write(text)
+
+    add("f1.txt", "first\n\nthird 凬\r\n")
+    run_file_lines(spark, src, out, ckpt)
+    add("f2.txt", "x")
+    add("f3.txt", "")
+    long = [f"line {i}" for i in range(5000)]
+    add("f4.txt", "\n".join(long))
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")  # the long file takes several splits
+    try:
+        run_file_lines(spark, src, out, ckpt)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    rows = run_file_lines(spark, src, out, ckpt).collect()
+    got = sorted((r.file_name, r.line_no, r.line) for r in rows)
+    want = [("f1.txt", 1, "first"), ("f1.txt", 2, ""), ("f1.txt", 3, "third 凬\r"), ("f2.txt", 1, "x")]
+    assert got == want + [("f4.txt", i, line) for i, line in enumerate(long, 1)]
+    assert spark.read.parquet(out).where("file_name = 'f4.txt'").select("split").distinct().count() > 3
 
 
 MSG_SCHEMA = "topic string, kafka_partition int, kafka_offset bigint, arrival_ts timestamp, value string"
