@@ -171,14 +171,6 @@ def session_duration_distribution(actions: DataFrame) -> DataFrame:
     return _bucket_counts(session_visit_lengths(actions), "visit_length", VISIT_BUCKETS, inclusive_hi=False)
 
 
-def step_distribution_of(sessions: DataFrame) -> DataFrame:
-    return _bucket_counts(sessions, "step_length", STEP_BUCKETS, inclusive_hi=True)
-
-
-def duration_distribution_of(sessions: DataFrame) -> DataFrame:
-    return _bucket_counts(sessions, "visit_length", VISIT_BUCKETS, inclusive_hi=False)
-
-
 @dataclass(frozen=True)
 class SessionParams:
     """Selection parameters of a session report; ``None`` disables a filter.
@@ -339,10 +331,41 @@ def top_category_sessions(actions: DataFrame, n_categories: int = 10, n_sessions
 
 # ------------------------------------------------------- many tasks in one plan
 #
-# The functions below select sessions for a whole table of report tasks at
-# once. A task's parameters arrive as columns (``f_*``) on each action row, so
-# one aggregate per (task, session) serves every task and the action log is
-# read once, however many tasks there are.
+# The functions below serve a whole table of report tasks at once. The action
+# log is first reduced to a row per day and session; only those rows, not the
+# actions, are paired with the tasks that ask for their day.
+
+
+def session_days(actions: DataFrame, filters: DataFrame) -> DataFrame:
+    """The log as a row per load date and session: the smallest ``user_id``, the
+    number of ``steps``, the ``first`` and ``last`` parsable time, those searched
+    ``keywords`` that some task of ``filters`` asks for, and the counts of each
+    category. A session is aggregated by category first, so a very long one is
+    spread over tasks."""
+    asked = filters.agg(F.array_distinct(F.flatten(F.collect_list("f_keywords"))).alias("asked"))  # one row
+    roles = F.array(*[F.struct(digit_id(c).alias("category_id"), F.lit(r).alias("role")) for r, c in CATEGORY_ROLES])
+    rows = (
+        actions.withColumn("ts", parse_strict_utc("action_time"))
+        .crossJoin(F.broadcast(asked))
+        .select(
+            "date", "session_id", "user_id", "ts",
+            F.array_intersect(F.split("search_keywords", ",", -1), "asked").alias("keywords"),
+            F.posexplode_outer(F.filter(roles, lambda r: r["category_id"].isNotNull())).alias("nth", "as"),
+        )
+    )
+    words = F.array_distinct(F.flatten(F.collect_set("keywords"))).alias("keywords")
+    counts = [F.count_if(F.col("as.role") == r).alias(f"{r}_count") for r, _ in CATEGORY_ROLES]
+    by_category = rows.groupBy("date", "session_id", "as.category_id").agg(
+        F.min("user_id").alias("user_id"),
+        F.count_if(F.coalesce("nth", F.lit(0)) == 0).alias("steps"),  # an action counts once, whatever its roles
+        F.min("ts").alias("first"), F.max("ts").alias("last"), words, *counts,
+    )
+    category = F.struct("category_id", *[f"{r}_count" for r, _ in CATEGORY_ROLES])
+    return by_category.groupBy("date", "session_id").agg(
+        F.min("user_id").alias("user_id"), F.sum("steps").alias("steps"), F.min("first").alias("first"),
+        F.max("last").alias("last"), words,
+        F.collect_list(F.when(F.col("category_id").isNotNull(), category)).alias("categories"),
+    )
 
 
 def session_task_filters(tasks: DataFrame) -> DataFrame:
@@ -374,39 +397,32 @@ def session_task_filters(tasks: DataFrame) -> DataFrame:
 
 
 def task_session_filter(
-    rows: DataFrame,
-    users: DataFrame,
-    filters: DataFrame,
-    extra: list[Column] | None = None,
-    user_filters: bool = True,
-    tasks_at_most: int | None = None,
+    rows: DataFrame, users: DataFrame, filters: DataFrame, user_filters: bool = True, tasks_at_most: int | None = None
 ) -> DataFrame:
-    """Kept (``task_id``, ``session_id``, ``user_id``) of every task.
-
-    ``rows`` are action rows already paired with their tasks (``task_id`` and
-    the ``f_keywords`` and ``f_categories`` columns of ``filters``). One
-    aggregate per (task, session) computes the smallest user, whether a
-    searched keyword or a valid clicked category matches, and the ``extra``
-    columns. Sessions of tasks with user filters then look up their user's
-    profile; a missing profile fails every user filter. ``user_filters=False``
-    leaves the profile join out when no task needs it; ``tasks_at_most``
-    bounds the rows of ``filters`` when known, so it is broadcast uncounted."""
-    hit_kw = F.coalesce(F.arrays_overlap(F.split(F.col("search_keywords"), ",", -1), F.col("f_keywords")), F.lit(False))
-    hit_cat = F.coalesce(F.array_contains(F.col("f_categories"), digit_id("click_category_id")), F.lit(False))
+    """Kept sessions of every task: ``task_id``, ``session_id``, ``user_id``,
+    ``step_length`` and ``visit_length``.
+
+    ``rows`` are the rows of ``session_days`` paired with their tasks (with the
+    columns of ``filters``). One aggregate per (task, session) joins a session's
+    days and tells whether a searched keyword or a clicked category matches.
+    Sessions of tasks with user filters then look up their user's profile; a
+    missing profile fails every user filter. ``user_filters=False`` leaves the
+    profile join out when no task needs it; ``tasks_at_most`` bounds the rows of
+    ``filters`` when known, so it is broadcast uncounted."""
+    clicked = F.exists("categories", lambda c: (c["click_count"] > 0) & F.array_contains("f_categories", c["category_id"]))
+    seconds = F.unix_seconds(F.max("last")) - F.unix_seconds(F.min("first"))
     sessions = rows.groupBy("task_id", "session_id").agg(
         F.min("user_id").alias("user_id"),
-        F.bool_or(hit_kw).alias("kw_hit"),
-        F.bool_or(hit_cat).alias("cat_hit"),
-        *(extra or []),
+        F.bool_or(F.coalesce(F.arrays_overlap("keywords", "f_keywords"), F.lit(False))).alias("kw_hit"),
+        F.bool_or(F.coalesce(clicked, F.lit(False))).alias("cat_hit"),
+        F.sum("steps").alias("step_length"),
+        F.coalesce(seconds, F.lit(0)).cast("bigint").alias("visit_length"),
     )
     per_task = filters.drop("start_date", "end_date")
     sessions = join_dimension(sessions, per_task, "task_id", "inner", rows_at_most=tasks_at_most).where(
         (F.col("f_keywords").isNull() | F.col("kw_hit")) & (F.col("f_categories").isNull() | F.col("cat_hit"))
     )
-    out = ["task_id", "session_id", "user_id"] + [
-        c for c in sessions.columns if c not in ("task_id", "session_id", "user_id", "kw_hit", "cat_hit")
-        and not c.startswith("f_")
-    ]
+    out = ["task_id", "session_id", "user_id", "step_length", "visit_length"]
     if not user_filters:
         return sessions.select(*out)
 
@@ -424,20 +440,19 @@ def task_session_filter(
     return checked.where(ok).select(*out).unionByName(sessions.where(~F.col("f_users")).select(*out))
 
 
-def task_top_categories(rows: DataFrame, kept: DataFrame, n: int = 10) -> DataFrame:
-    """Per task, the ``n`` top categories over the rows of its kept sessions.
+def task_top_categories(days: DataFrame, task_days: DataFrame, rows: DataFrame, kept: DataFrame, n: int = 10) -> DataFrame:
+    """Per task, the ``n`` top categories over the days of its kept sessions.
 
-    Rows of tasks that keep every session skip the semi-join. The per-task
+    ``rows`` are the ``days`` paired with ``task_days``. Tasks that keep every
+    session take each day's totals, a row per day and category. The per-task
     cut is a window rank that Spark limits per partition before the shuffle."""
-    roles = category_roles(rows, keep=["task_id", "session_id", "f_all"])
-    every = roles.where(F.col("f_all"))
-    keys = ["task_id", "session_id"]
-    chosen = roles.where(~F.col("f_all")).join(kept.select(*keys), keys, "left_semi")
-    counts = every.unionByName(chosen).groupBy("task_id", "category_id").agg(
-        F.count_if(F.col("role") == "click").alias("click_count"),
-        F.count_if(F.col("role") == "order").alias("order_count"),
-        F.count_if(F.col("role") == "pay").alias("pay_count"),
-    )
+    names = [f"{r}_count" for r, _ in CATEGORY_ROLES]
+    sums = [F.sum(c).alias(c) for c in names]
+    totals = days.select("date", F.inline("categories")).groupBy("date", "category_id").agg(*sums)
+    every = totals.join(task_days.where("f_all"), "date").select("task_id", "category_id", *names)
+    chosen = rows.where("NOT f_all").join(kept.select("task_id", "session_id"), ["task_id", "session_id"], "left_semi")
+    chosen = chosen.select("task_id", F.inline("categories"))
+    counts = every.unionByName(chosen).groupBy("task_id", "category_id").agg(*sums)
     order = [F.desc("click_count"), F.desc("order_count"), F.desc("pay_count"), F.asc("category_id")]
     w = Window.partitionBy("task_id").orderBy(*order)
     return (

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from clicklens.operators import sessions as ops
 from clicklens.plans.products import read_by_task, write_by_task
-from clicklens.plans.tasks import flatten_json_params, report_tasks, task_rows, task_scope
-from clicklens.sources import read_table, work_dir
+from clicklens.plans.tasks import days_of_tasks, flatten_json_params, report_tasks, task_rows, task_scope
+from clicklens.sources import read_table, scan_date_range, work_dir
 
 ACTION_COLUMNS = [
     "date",
@@ -276,70 +276,75 @@ def flatten_task_params(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- task reports
 
 
-def _session_tasks(spark: SparkSession, root: str, task_id: int | None):
-    """Filters, scope and task-paired action rows of the session tasks."""
-    tasks = report_tasks(spark, root, "session", task_id)
-    filters = ops.session_task_filters(tasks)
-    scope = task_scope(tasks)
-    return filters, scope, task_rows(actions(spark, root), filters, scope)
+class SessionTasks:
+    """The session tasks (or just ``task_id``) and what they need of the log.
+
+    The log is limited to the span of all date ranges and reduced to a row per
+    day and session. With ``store``, those rows are written there once, so that
+    several reports share one pass over the log."""
+
+    def __init__(self, spark: SparkSession, root: str, task_id: int | None = None, store: str | None = None):
+        tasks = report_tasks(spark, root, "session", task_id)
+        self.filters, self.scope = ops.session_task_filters(tasks), task_scope(tasks)
+        log = actions(spark, root)
+        self.task_days = days_of_tasks(log, self.filters, self.scope)
+        self.days = ops.session_days(scan_date_range(log, self.scope.start, self.scope.end), self.filters)
+        if store:
+            self.days.write.parquet(store)
+            self.days = spark.read.parquet(store)
+        self.rows = task_rows(self.days, self.task_days, self.scope)
+        self.users = read_table(spark, root, "user_info")
+
+    def kept(self, rows: DataFrame | None = None) -> DataFrame:
+        rows = self.rows if rows is None else rows
+        return ops.task_session_filter(rows, self.users, self.filters, self.scope.user_filters, self.scope.tasks)
+
+    def top_categories(self) -> DataFrame:
+        kept = self.kept(self.rows.where("NOT f_all"))
+        ranked = ops.task_top_categories(self.days, self.task_days, self.rows, kept, 10)
+        return ranked.select(F.col("task_id").cast("bigint"), *ranked.columns[1:])
+
+    def length_shares(self) -> DataFrame:
+        shares = ops.task_length_shares(self.kept(), self.filters, tasks_at_most=self.scope.tasks)
+        return shares.select(F.col("task_id").cast("bigint"), "kind", "bucket", "sessions", "ratio")
 
 
 def session_filter(spark: SparkSession, root: str, task_id: int | None = None) -> DataFrame:
     """Kept sessions of every session task (or of ``task_id``)."""
-    filters, scope, rows = _session_tasks(spark, root, task_id)
-    users = read_table(spark, root, "user_info")
-    kept = ops.task_session_filter(
-        rows, users, filters, user_filters=scope.user_filters, tasks_at_most=scope.tasks
-    )
-    return kept.select(F.col("task_id").cast("bigint"), "session_id", "user_id")
+    return SessionTasks(spark, root, task_id).kept().select(F.col("task_id").cast("bigint"), "session_id", "user_id")
 
 
 def session_category_report(spark: SparkSession, root: str, task_id: int | None = None) -> DataFrame:
     """Per session task: the ten top categories over the rows of its kept
-    sessions. All tasks share one scan of the days they ask for."""
-    filters, scope, rows = _session_tasks(spark, root, task_id)
-    users = read_table(spark, root, "user_info")
-    kept = ops.task_session_filter(
-        rows.where(~F.col("f_all")), users, filters, user_filters=scope.user_filters, tasks_at_most=scope.tasks
-    )
-    ranked = ops.task_top_categories(rows, kept, 10)
-    return ranked.select(F.col("task_id").cast("bigint"), *ranked.columns[1:])
+    sessions."""
+    return SessionTasks(spark, root, task_id).top_categories()
 
 
 def session_aggregate_report(spark: SparkSession, root: str, task_id: int | None = None) -> DataFrame:
     """Per session task: share of kept sessions in each visit-length and
     step-length bucket (all buckets, empty ones 0)."""
-    filters, scope, rows = _session_tasks(spark, root, task_id)
-    users = read_table(spark, root, "user_info")
-    extra = [F.count(F.lit(1)).alias("step_length"), ops.visit_length_agg().alias("visit_length")]
-    lengths = ops.task_session_filter(
-        rows, users, filters, extra, user_filters=scope.user_filters, tasks_at_most=scope.tasks
-    )
-    shares = ops.task_length_shares(lengths, filters, tasks_at_most=scope.tasks)
-    return shares.select(F.col("task_id").cast("bigint"), "kind", "bucket", "sessions", "ratio")
-
-
-def run_category_report(spark: SparkSession, root: str, output: str, task_id: int | None = None) -> DataFrame:
-    """Write the top categories of every session task (or ``task_id``) to
-    ``output``, one folder per task, and return what is stored there."""
-    report = session_category_report(spark, root, task_id)
+    return SessionTasks(spark, root, task_id).length_shares()
+
+
+def _stored(spark: SparkSession, root: str, report: DataFrame, output: str, task_id: int | None) -> DataFrame:
+    """Write a report to ``output``, one folder per task, and read it back."""
     write_by_task(report, report_tasks(spark, root, "session", task_id), output)
     return read_by_task(spark, output, report.schema)
 
 
 def run_aggregate_report(spark: SparkSession, root: str, output: str, task_id: int | None = None) -> DataFrame:
-    """The same for the bucket shares of every session task."""
-    report = session_aggregate_report(spark, root, task_id)
-    write_by_task(report, report_tasks(spark, root, "session", task_id), output)
-    return read_by_task(spark, output, report.schema)
+    """Write the bucket shares of every session task (or ``task_id``) to
+    ``output``, one folder per task, and return what is stored there."""
+    return _stored(spark, root, session_aggregate_report(spark, root, task_id), output, task_id)
 
 
 def run_session_report(spark: SparkSession, root: str, output: str, task_id: int | None = None) -> DataFrame:
-    """Run the whole session job for every session task (or ``task_id``): bucket
-    shares go to ``{output}/aggregates`` and top categories, which are returned
-    as stored, to ``{output}/top_categories``."""
-    run_aggregate_report(spark, root, f"{output}/aggregates", task_id)
-    return run_category_report(spark, root, f"{output}/top_categories", task_id)
+    """Run the whole session job for every session task (or ``task_id``) in one
+    pass over the log: bucket shares go to ``{output}/aggregates`` and top
+    categories, which are returned as stored, to ``{output}/top_categories``."""
+    tasks = SessionTasks(spark, root, task_id, work_dir(spark, "session_days"))
+    _stored(spark, root, tasks.length_shares(), f"{output}/aggregates", task_id)
+    return _stored(spark, root, tasks.top_categories(), f"{output}/top_categories", task_id)
 
 
 def session_report_job(spark: SparkSession, root: str) -> DataFrame:

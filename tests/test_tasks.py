@@ -149,3 +149,16 @@ def test_rerun_without_results_replaces_old_ones(spark, scratch):
     product_plans.write_by_task(rows, rows, out)
     product_plans.write_by_task(rows.where("false"), rows.where("task_id = 1"), out)
     assert [tuple(r) for r in product_plans.read_by_task(spark, out, rows.schema).collect()] == [(2, "b")]
+
+
+def test_tasks_meet_days_of_sessions_not_actions(spark, small_root, scratch):
+    """However many tasks overlap, what is repeated for each is a row per day
+    and session; both reports read these rows from one stored pass."""
+    tasks = session_plans.SessionTasks(spark, small_root, store=f"{scratch}/days")
+    log = read_table(spark, small_root, "user_visit_action")
+    sessions = log.select("date", "session_id").distinct()
+    assert tasks.days.count() <= sessions.count() < log.count()
+    assert tasks.rows.count() == tasks.days.join(tasks.task_days, "date").count()
+    for report in (tasks.length_shares(), tasks.top_categories()):
+        files = {f.rsplit("/", 2)[-2] for f in report.inputFiles()}
+        assert "days" in files
