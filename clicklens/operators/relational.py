@@ -27,6 +27,46 @@ def join_dimension(
     return fact.join(F.broadcast(dim) if small else dim, on, how)
 
 
+def possibly_listed(rows: DataFrame, listed: DataFrame, key: str, bits: int = 1 << 25) -> DataFrame:
+    """``rows`` with a boolean ``_maybe``: false only if ``key`` is surely not in
+    ``listed``. The hashes of the listed keys set bits of a bitmap, kept as one row
+    per 64 bits. It is broadcast, and has at most ``bits`` / 64 rows however many
+    keys are listed; more keys only leave more rows in doubt. Both keys need the
+    same type, as equal numbers of different types have different hashes."""
+    def place(column: Column | str) -> Column:
+        return F.pmod(F.xxhash64(column), F.lit(bits))
+
+    words = (
+        listed.where(F.col(key).isNotNull())
+        .select(place(key).alias("_place"))
+        .groupBy(F.shiftright("_place", 6).alias("_word"))
+        .agg(F.expr("bit_or(shiftleft(1L, cast(_place % 64 AS int)))").alias("_bits"))
+    )
+    placed = rows.withColumn("_place", place(key)).withColumn("_word", F.shiftright("_place", 6))
+    is_set = F.getbit("_bits", (F.col("_place") % 64).cast("int")) == 1
+    return placed.join(F.broadcast(words), "_word", "left").select(
+        *rows.columns, F.coalesce(is_set & F.col(key).isNotNull(), F.lit(False)).alias("_maybe")
+    )
+
+
+def without_listed(
+    rows: DataFrame, listed: DataFrame, key: str, broadcast_rows: int = BROADCAST_MAX_ROWS
+) -> DataFrame:
+    """The rows whose ``key`` is not in ``listed``; rows without a key stay.
+
+    A list of at most ``broadcast_rows`` keys is counted and broadcast. For a
+    longer one, a bitmap lets the rows that are surely not listed skip the join,
+    so only listed rows and a few others are shuffled."""
+    keys = listed.select(key).where(F.col(key).isNotNull()).distinct()
+    if keys.limit(broadcast_rows + 1).count() <= broadcast_rows:
+        return rows.join(F.broadcast(keys), key, "left_anti").select(*rows.columns)
+    if rows.schema[key].dataType != keys.schema[key].dataType:
+        return rows.join(keys, key, "left_anti").select(*rows.columns)
+    marked = possibly_listed(rows, keys, key)
+    doubtful = marked.where("_maybe").join(keys, key, "left_anti")
+    return marked.where("NOT _maybe").select(*rows.columns).unionByName(doubtful.select(*rows.columns))
+
+
 def with_position(df: DataFrame, order: list[Column | str], name: str = "position") -> DataFrame:
     """Globally sort ``df`` and number its rows 1, 2, ... in that order.
 

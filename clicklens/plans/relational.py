@@ -63,8 +63,7 @@ SQL_LABEL_FUNCTION_SQL = "SELECT city_id, CAST(city_id AS VARCHAR) || ':' || cit
 
 def join_anti(spark: SparkSession, root: str) -> DataFrame:
     """Action rows of users not on the blocklist."""
-    blocked = _blocklist(spark, root).select("user_id").distinct()
-    return relational.join_dimension(_actions(spark, root), blocked, "user_id", "left_anti").select(*ACTION_COLUMNS)
+    return relational.without_listed(_actions(spark, root), _blocklist(spark, root), "user_id").select(*ACTION_COLUMNS)
 
 
 def project_map(spark: SparkSession, root: str) -> DataFrame:
