@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clicklens.sources.jdbc import store_batch
-from clicklens.streaming.sources import path_exists
+from clicklens.streaming.sources import children, path_exists
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
@@ -31,6 +32,35 @@ def write_batch_by(df: DataFrame, path: str, batch_id: int, key: str) -> None:
     )
 
 
+STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+STATE_ON_DISK = {
+    STATE_PROVIDER: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # A batch uploads its changes to the checkpoint, not the whole state.
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams started inside keep their state in RocksDB on the executors' disks,
+    so counts of keys that never expire may outgrow the heap. A session that names
+    a state store of its own keeps it, and so does a stream with a checkpoint."""
+    if spark.conf.get(STATE_PROVIDER, None):
+        yield
+        return
+    before = {name: spark.conf.get(name, None) for name in STATE_ON_DISK}
+    for name, value in STATE_ON_DISK.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def start_batches(
     stream: DataFrame,
     checkpoint: str,
@@ -43,7 +73,8 @@ def start_batches(
     when it has processed everything available now. A later start with the same
     checkpoint goes on after the last committed batch."""
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint).foreachBatch(on_batch)
-    return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
+    with state_on_disk(stream.sparkSession):
+        return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
 
 def run_available(
@@ -69,6 +100,16 @@ def read_batches(spark: SparkSession, path: str, schema: str | None = None) -> D
     return spark.read.option("basePath", path).parquet(f"{path}/batch_id=*")
 
 
+def read_batch_before(spark: SparkSession, path: str, batch_id: int, schema: str) -> DataFrame:
+    """The newest batch under ``path`` older than ``batch_id``, so that a replayed
+    batch starts from what it started from before; empty if there is none."""
+    stored = [int(name.partition("=")[2]) for name in children(spark, path) if name.startswith("batch_id=")]
+    older = [b for b in stored if b < batch_id]
+    if not older:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{path}/batch_id={max(older)}")
+
+
 def read_latest(spark: SparkSession, path: str, keys: list[str], schema: str | None = None) -> DataFrame:
     """The newest row per key across an update log of batches: the current
     value of every key a stream has ever updated."""
@@ -83,11 +124,6 @@ def read_latest(spark: SparkSession, path: str, keys: list[str], schema: str | N
     return newest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 
 
-def read_last_batch(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    """Rows of the newest batch only (complete-mode results)."""
-    return read_latest(spark, path, [], schema)
-
-
 def jdbc_appender(url: str, table: str, run: str, write_time_col: str = "write_time") -> Callable[[DataFrame, int], None]:
     """A batch function appending rows with a write time and the batch id, once
     for each batch of the stream ``run``, however often it is replayed."""
