@@ -2,8 +2,9 @@
 
 A document is rejected by the first rule that it breaks, so the order of the
 rules changes no verdict but the work: rules that reject many documents at
-little cost go first. Both are estimated on a sample. All of it is built from
-Spark's own functions.
+little cost go first. Both are estimated on a sample. The measures are computed for
+every document; rules that read the text again run only for documents that no
+earlier rule rejects. All of it is built from Spark's own functions.
 """
 
 from __future__ import annotations
@@ -61,34 +62,54 @@ RULES = (
     Rule("repeated lines", r"10 * n_dup_lines > 3 * size(split(text, '\n'))"),
     Rule("word length", "word_chars < 2 * n_words OR word_chars > 20 * n_words"),
     Rule("letters", r"10 * size(filter(words, w -> w rlike r'\p{L}')) < 6 * n_words"),
+    Rule("links", "10 * size(filter(words, w -> contains(w, '://'))) > 3 * n_words"),
+    Rule("stretched characters", r"10 * length(regexp_replace(text, r'(\S)\1{9,}', '')) < 7 * length(text)"),
+    Rule("cut lines", r"10 * size(filter(split(text, '\n'), l -> l rlike r'(\.\.\.|…)\s*$')) > 3 * size(split(text, '\n'))"),
+    Rule("list items", r"10 * size(filter(split(text, '\n'), l -> l rlike r'^\s*[•●▪‣*-]\s')) > 9 * size(split(text, '\n'))"),
 )
 
 
-def measured(docs: DataFrame, text_column: str = "text") -> DataFrame:
-    """The documents with ``words`` and ``MEASURES``; a null text has none."""
-    rows = docs.withColumn("text", F.coalesce(F.col(text_column).cast("string"), F.lit("")))
+def measured(docs: DataFrame) -> DataFrame:
+    """Rows with ``words`` and ``MEASURES`` of their ``text``; a null text has none."""
+    rows = docs.withColumn("text", F.coalesce(F.col("text").cast("string"), F.lit("")))
     rows = rows.withColumn("words", F.expr(WORDS)).withColumn("runs", F.expr(RUNS))
     return rows.withColumns({name: F.expr(sql) for name, sql in MEASURES.items()}).drop("runs")
 
 
-def ordered(docs: DataFrame, rules: tuple[Rule, ...] = RULES, sample_rows: int = 500) -> list[Rule]:
-    """The rules by rejections per second, the best first, as measured on up to
-    ``sample_rows`` documents from the first partitions. What reading a document
-    costs anyway is taken off."""
-    sample = docs.sample(0.5, seed=1)
-
-    def run(condition: Column) -> tuple[int, float]:
-        began = time.perf_counter()
-        hits = sample.select(condition.alias("hit")).take(sample_rows)
-        return sum(bool(h.hit) for h in hits), time.perf_counter() - began
-
-    run(F.length("text") < 0)
-    _, reading = run(F.length("text") < 0)
-    worth = {}
-    for rule in rules:
-        rejected, seconds = run(F.expr(rule.rejects))
-        worth[rule] = rejected / max(seconds - reading, 1e-3)
-    return sorted(rules, key=worth.get, reverse=True)
+def cheapest_first(rejected: dict[Rule, set[int]], seconds: dict[Rule, float]) -> list[Rule]:
+    """The rules in the order of rejections per second, where a rule is credited
+    only with documents that no rule before it rejects."""
+    order, gone, left = [], set(), list(rejected)
+    while left:
+        # Of rules that reject nothing more, the cheapest goes first.
+        best = max(left, key=lambda r: (len(rejected[r] - gone) / seconds[r], -seconds[r]))
+        order.append(best)
+        left.remove(best)
+        gone |= rejected[best]
+    return order
+
+
+def ordered(rows: DataFrame, rules: tuple[Rule, ...] = RULES, sample_rows: int = 1000) -> list[Rule]:
+    """The rules in the cascade's order, as tried on up to ``sample_rows`` measured
+    rows from the first partitions. The sample is kept while the rules run over it,
+    so a rule's time holds none of the time that the measures take."""
+    sample = rows.select("text", "words", *MEASURES).limit(sample_rows).persist()
+    try:
+        verdicts = sample.select(*[F.coalesce(F.expr(r.rejects), F.lit(False)) for r in rules]).collect()
+
+        def seconds(condition: str) -> float:
+            times = []
+            for _ in range(3):
+                began = time.perf_counter()
+                sample.agg(F.count_if(F.expr(condition))).collect()
+                times.append(time.perf_counter() - began)
+            return min(times)
+
+        reading = seconds("n_words < 0")
+        cost = {rule: max(seconds(rule.rejects) - reading, 1e-3) for rule in rules}
+    finally:
+        sample.unpersist()
+    return cheapest_first({rule: {i for i, v in enumerate(verdicts) if v[k]} for k, rule in enumerate(rules)}, cost)
 
 
 def first_broken(rules: list[Rule]) -> Column:
@@ -100,15 +121,19 @@ def first_broken(rules: list[Rule]) -> Column:
     return verdict
 
 
-def judged(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
+def judged(docs: DataFrame, rules: tuple[Rule, ...] = RULES, text_column: str = "text") -> DataFrame:
     """The documents with their measures and ``broken``, the first rule in the
-    cascade's order that they break, or null.
+    cascade's order that they break, or null. The order follows measured times, so
+    of several broken rules another one may be named in another run; whether a
+    document breaks any never changes.
 
     A null text counts as empty and breaks no rule by itself. Repeated rows are
-    judged each, and an empty table gives an empty result. Columns named like a
-    measure are replaced."""
-    rows = measured(docs)
-    return rows.withColumn("broken", first_broken(ordered(rows, rules)))
+    judged each, and an empty table gives an empty result. The documents' columns
+    stay as they are, but for those named like a measure or ``broken``, which are
+    replaced."""
+    rows = measured(docs.select(F.struct("*").alias("document"), F.col(text_column).alias("text")))
+    own = [F.col("document").getField(c).alias(c) for c in docs.columns if c not in (*MEASURES, "broken")]
+    return rows.select(*own, *MEASURES, first_broken(ordered(rows, rules)).alias("broken"))
 
 
 def document_rules(spark: SparkSession, root: str) -> DataFrame:
