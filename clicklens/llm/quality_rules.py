@@ -89,11 +89,15 @@ def cheapest_first(rejected: dict[Rule, set[int]], seconds: dict[Rule, float]) -
     return order
 
 
-def ordered(rows: DataFrame, rules: tuple[Rule, ...] = RULES, sample_rows: int = 1000) -> list[Rule]:
-    """The rules in the cascade's order, as tried on up to ``sample_rows`` measured
-    rows from the first partitions. The sample is kept while the rules run over it,
-    so a rule's time holds none of the time that the measures take."""
-    sample = rows.select("text", "words", *MEASURES).limit(sample_rows).persist()
+def ordered(
+    docs: DataFrame, rules: tuple[Rule, ...] = RULES, sample_rows: int = 1000, longest: int = 20_000
+) -> list[Rule]:
+    """The rules in the cascade's order, as tried on a sample: up to ``sample_rows``
+    texts of at most ``longest`` characters, from as few partitions as hold them. Its
+    measures are kept while the rules run over it, so a rule's time holds none of the
+    time that the measures take."""
+    texts = docs.select(F.col("text").cast("string").alias("text")).where(F.length("text") <= longest).take(sample_rows)
+    sample = measured(docs.sparkSession.createDataFrame(texts, "text string").coalesce(1)).persist()
     try:
         verdicts = sample.select(*[F.coalesce(F.expr(r.rejects), F.lit(False)) for r in rules]).collect()
 
