@@ -67,3 +67,21 @@ def test_alignment_of_nothing(spark):
     for some in (table(spark, ["x"]).where("false"), table(spark, [None, ""])):
         rows, pairs = alignment.align_tokens(some, *FILES)
         assert rows.count() == some.count() and pairs.count() == 0
+
+
+def test_memory_does_not_grow_with_the_corpus(spark, monkeypatch):
+    texts = [f"word{i} number {i * i}" for i in range(60)]
+    aligner = alignment.Aligner(*FILES)
+    whole = alignment.aligned_chunk(aligner, texts)
+    sizes, align = [], aligner.align
+    monkeypatch.setattr(alignment, "ALIGNED_BYTES", 100)
+    monkeypatch.setattr(aligner, "align", lambda some: sizes.append(sum(map(len, some))) or align(some))
+    parts = alignment.aligned_chunk(aligner, texts)
+    assert max(sizes) <= 100 and len(sizes) > 5
+    assert all(list(parts[k]) == list(whole[k]) for k in whole)
+
+    # Each text is a chunk here: more of them make more tasks, not larger ones.
+    monkeypatch.setattr(alignment, "CHUNK_CHARS", 1)
+    rows, _ = alignment.align_tokens(table(spark, texts), *FILES)
+    assert rows.rdd.getNumPartitions() >= len(texts) // alignment.CHUNKS_PER_TASK
+    assert rows.count() == len(texts)
