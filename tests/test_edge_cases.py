@@ -246,3 +246,15 @@ def test_report_runs_write_one_folder_per_task(spark, small_root, scratch):
     assert aggs.where(F.col("task_id") == 2).count() == 16
     product_plans.run_product_report(spark, small_root, os.path.join(scratch, "products"))
     assert spark.read.parquet(os.path.join(scratch, "products")).select("task_id").distinct().count() >= 1
+
+
+def test_common_friends_never_shuffles_pairs(spark, monkeypatch):
+    # Made-up lists: everyone lists one friend, so the pairs far outnumber the lists.
+    lines = spark.createDataFrame([(f"u{i:03}:hot,f{i % 50},ü{i % 9}",) for i in range(300)], "line string")
+    monkeypatch.setattr(graph, "PAIRS_AT_ONCE", 100)
+    pairs = graph.common_friends(graph.friend_edges(lines))
+    got = {(r.user_a, r.user_b): r.friends for r in pairs.collect()}
+    lists = {f"u{i:03}": {"hot", f"f{i % 50}", f"ü{i % 9}"} for i in range(300)}
+    assert got == {(a, b): sorted(lists[a] & lists[b]) for a in lists for b in lists if a < b}
+    plan = pairs._jdf.queryExecution().executedPlan().toString()
+    assert "user_a" not in "".join(x for x in plan.splitlines() if "Exchange" in x)
