@@ -9,9 +9,9 @@ the other.
 
 Both tokenizers start a new token at a space between visible characters, so
 texts are cut there, and each different piece of a chunk of documents is
-aligned once. A chunk becomes one row that lists its different pairs. Only
-those pairs meet the counts of the whole corpus, not the pairs of every
-document, and the counts return to the chunk's row.
+aligned once. A chunk becomes one row that lists its different pairs, and by
+number those of each text. Only the chunk's pairs meet the counts of the whole
+corpus, not the pairs of every document, and the counts return to the chunk's row.
 """
 
 from __future__ import annotations
@@ -159,7 +159,7 @@ class Aligner:
 def aligned_chunk(aligner: Aligner, texts: list[str]) -> dict[str, list]:
     """A chunk of texts: what is known of each text, the different pairs of the
     chunk with the number of texts that link each, and, to place the corpus's
-    counts later, the pieces of each text and the pairs of each piece."""
+    counts later, the different pairs that each text links and how often."""
     which, pieces, first = cut_texts(texts)
     found = aligner.align_all(pieces)
     owner = np.repeat(np.arange(len(texts)), np.diff(first))
@@ -167,29 +167,28 @@ def aligned_chunk(aligner: Aligner, texts: list[str]) -> dict[str, list]:
     bad |= np.array([not t for t in texts])
     sums = np.concatenate((np.zeros((4, 1), np.int64), np.cumsum(found.counts[:, which], axis=1)), axis=1)
     totals = np.where(bad, 0, sums[:, first[1:]] - sums[:, first[:-1]])
+    del sums
     digests = [
         "" if odd else hashlib.sha256("".join([found.groups[p] for p in which[a:b].tolist()])[:-1].encode()).hexdigest()
         for odd, a, b in zip(bad.tolist(), first.tolist(), first[1:].tolist())
     ]
     kept = ~bad[owner]
-    used, times = np.unique(owner[kept] * len(pieces) + which[kept], return_counts=True)
-    text, piece = np.divmod(used, len(pieces))
+    text, piece = owner[kept], which[kept]
     links = found.counts[3]
     pairs, numbers = np.unique(found.pairs, return_inverse=True)
     linked = numbers[spread((np.cumsum(links) - links)[piece], links[piece])]
-    linked = np.unique(np.repeat(text, links[piece]) * max(1, len(pairs)) + linked) % max(1, len(pairs))
-    texts_of = np.bincount(linked, minlength=len(pairs))
+    linked += np.repeat(text * len(pairs), links[piece])
+    linked, times = np.unique(linked, return_counts=True)
+    text, linked = np.divmod(linked, max(1, len(pairs)))
     return {
         "n_a": totals[0].tolist(), "n_b": totals[1].tolist(), "n_groups": totals[2].tolist(), "n_links": totals[3].tolist(),
-        "groups_sha256": digests, "pairs": pairs, "texts": texts_of,
-        "pieces_of": np.bincount(text, minlength=len(texts)).astype("<i4").tobytes(),
-        "pieces": piece.astype("<i4").tobytes(), "times": times.astype("<i4").tobytes(),
-        "links_of": links.astype("<i4").tobytes(), "links": numbers.astype("<i4").tobytes(),
+        "groups_sha256": digests, "pairs": pairs, "texts": np.bincount(linked, minlength=len(pairs)),
+        "pairs_of": np.bincount(text, minlength=len(texts)), "linked": linked, "times": times,
     }
 
 
 NUMBERS = ("n_a", "n_b", "n_groups", "n_links")
-PACKED = ("pieces_of", "pieces", "times", "links_of", "links")
+LINKED = ("pairs_of", "linked", "times")  # of each text: how many pairs, their numbers in the chunk, and how often it links each
 
 
 def align_tokens(
@@ -222,14 +221,14 @@ def align_tokens(
                 row = aligned_chunk(aligner, texts)
                 columns = {"chunk": pa.array([chunk]), "ids": pa.array([batch.column(0).slice(at, len(texts)).to_pylist()], pa.list_(batch.column(0).type))}
                 for name, value in row.items():
-                    item = pa.string() if name == "groups_sha256" else pa.int64()
-                    columns[name] = pa.array([value], pa.binary() if name in PACKED else pa.list_(item))
+                    item = pa.string() if name == "groups_sha256" else pa.int32() if name in LINKED else pa.int64()
+                    columns[name] = pa.array([value], pa.list_(item))
                 yield pa.RecordBatch.from_pydict(columns)
                 at, chunk = at + len(texts), chunk + 1
 
     lists = ", ".join(f"{n} array<bigint>" for n in NUMBERS)
-    packed = ", ".join(f"{n} binary" for n in PACKED)
-    schema = f"chunk bigint, ids array<{kind}>, {lists}, groups_sha256 array<string>, pairs array<bigint>, texts array<bigint>, {packed}"
+    linked = ", ".join(f"{n} array<int>" for n in LINKED)
+    schema = f"chunk bigint, ids array<{kind}>, {lists}, groups_sha256 array<string>, pairs array<bigint>, texts array<bigint>, {linked}"
     chunks = written(rows.mapInArrow(run, schema), "aligned", SMALL_ROW_GROUPS)
     tasks = chunks.count() // CHUNKS_PER_TASK + 1
 
@@ -252,16 +251,12 @@ def align_tokens(
         for batch in batches:
             for i in range(batch.num_rows):
                 row = batch.slice(i, 1)
-                pieces_of, pieces, times, links_of, links = (np.frombuffer(row[n][0].as_buffer(), "<i4") for n in PACKED)
-                both = []
+                pairs_of, linked, times = (row[n].flatten().to_numpy() for n in LINKED)
+                ends, both = np.cumsum(pairs_of), []
                 for name in ("best_pair", "docs_of_pair"):
                     value = row[name].flatten().to_numpy(zero_copy_only=False).astype(np.int64)
-                    sums = np.concatenate(([0], np.cumsum(value[links] if len(links) else value)))
-                    ends = np.cumsum(links_of)
-                    of_piece = sums[ends] - sums[ends - links_of]
-                    sums = np.concatenate(([0], np.cumsum(of_piece[pieces] * times)))
-                    ends = np.cumsum(pieces_of)
-                    both.append(pa.array(sums[ends] - sums[ends - pieces_of], pa.int64()))
+                    sums = np.concatenate(([0], np.cumsum(value[linked] * times)))
+                    both.append(pa.array(sums[ends] - sums[ends - pairs_of], pa.int64()))
                 columns = [row[n].flatten() for n in ("ids", *NUMBERS)]
                 yield pa.RecordBatch.from_arrays([*columns, *both, row["groups_sha256"].flatten()], names)
 

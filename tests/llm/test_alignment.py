@@ -85,3 +85,15 @@ def test_memory_does_not_grow_with_the_corpus(spark, monkeypatch):
     rows, _ = alignment.align_tokens(table(spark, texts), *FILES)
     assert rows.rdd.getNumPartitions() >= len(texts) // alignment.CHUNKS_PER_TASK
     assert rows.count() == len(texts)
+
+
+def test_a_chunk_lists_each_pair_of_a_text_once():
+    # What travels to the counts is a list of pairs for each text, however often its words repeat.
+    texts = ["other words", "", "", "the same words, " * 200, "the same words, "]
+    row = alignment.aligned_chunk(alignment.Aligner(*FILES), texts)
+    assert sum(len(row[n]) for n in alignment.LINKED) <= len(texts) + 2 * len(row["pairs"]) * len(texts)
+    ends = row["pairs_of"].cumsum()
+    for end, n, links in zip(ends, row["pairs_of"], row["n_links"]):
+        assert len(set(row["linked"][end - n : end])) == n
+        assert row["times"][end - n : end].sum() == links
+    assert list(row["pairs_of"][1:3]) == [0, 0]
