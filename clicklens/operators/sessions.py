Session reports: aggregate the log once, whether or not tasks filter on users

Symptom: session_aggregate_report wrote 320 MB of shuffle for 0.04 GB of tables.
Evidence: The plan read and aggregated the log twice, once for tasks that filter on user profiles and once for the others, and then united the two.
Fix: All sessions pass one left join with the profiles, whose condition only matches those of tasks with user filters.
Effect: at 1 GB of input CPU 1038 -> 571 s, shuffle 2.91 -> 1.54 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.28 GB, longest task 28 -> 23 s, peak JVM execution memory of a task 354 -> 253 MB; at 6 GB of input CPU 4136 -> 2292 s, shuffle 22.25 -> 12.59 GB, spill 0.31 -> 0.17 GB, read 2.95 -> 1.65 GB, longest task 51 -> 42 s, peak JVM execution memory of a task 1376 -> 1376 MB; with hot keys, at 1 GB of input CPU 924 -> 569 s, shuffle 2.53 -> 1.32 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.27 GB, longest task 25 -> 24 s, peak JVM execution memory of a task 354 -> 253 MB.

@@ -406,9 +406,11 @@ def task_session_filter(
     columns of ``filters``). One aggregate per (task, session) joins a session's
     days and tells whether a searched keyword or a clicked category matches.
     Sessions of tasks with user filters then look up their user's profile; a
-    missing profile fails every user filter. ``user_filters=False`` leaves the
-    profile join out when no task needs it; ``tasks_at_most`` bounds the rows of
-    ``filters`` when known, so it is broadcast uncounted."""
+    missing profile fails every user filter. Those of other tasks pass the same
+    join unmatched, so the log is aggregated once for both.
+    ``user_filters=False`` leaves the profile join out when no task needs it;
+    ``tasks_at_most`` bounds the rows of ``filters`` when known, so it is broadcast
+    uncounted."""
     clicked = F.exists("categories", lambda c: (c["click_count"] > 0) & F.array_contains("f_categories", c["category_id"]))
     seconds = F.unix_seconds(F.max("last")) - F.unix_seconds(F.min("first"))
     sessions = rows.groupBy("task_id", "session_id").agg(
@@ -426,8 +428,8 @@ def task_session_filter(
     if not user_filters:
         return sessions.select(*out)
 
-    profiles = users.select("user_id", "age", "professional", "city", "sex")
-    checked = join_dimension(sessions.where(F.col("f_users")), profiles, "user_id", "left")
+    profiles = users.select(F.col("user_id").alias("profile_id"), "age", "professional", "city", "sex")
+    checked = join_dimension(sessions, profiles, F.col("f_users") & (F.col("user_id") == F.col("profile_id")), "left")
     def passes(param: str, test: Column) -> Column:
         return F.col(param).isNull() | F.coalesce(test, F.lit(False))
 
@@ -437,7 +439,7 @@ def task_session_filter(
         & passes("f_cities", F.array_contains("f_cities", F.col("city")))
         & passes("f_sex", F.col("sex") == F.col("f_sex"))
     )
-    return checked.where(ok).select(*out).unionByName(sessions.where(~F.col("f_users")).select(*out))
+    return checked.where(ok).select(*out)
 
 
 def task_top_categories(days: DataFrame, task_days: DataFrame, rows: DataFrame, kept: DataFrame, n: int = 10) -> DataFrame:

@@ -162,3 +162,16 @@ def test_tasks_meet_days_of_sessions_not_actions(spark, small_root, scratch):
     for report in (tasks.length_shares(), tasks.top_categories()):
         files = {f.rsplit("/", 2)[-2] for f in report.inputFiles()}
         assert "days" in files
+
+
+def test_log_is_aggregated_once_for_tasks_with_and_without_user_filters(spark, scratch):
+    root = _root(spark, scratch)
+    # User 10 has two profiles, one user has none and one profile lacks its id.
+    more = spark.createDataFrame([(10, 35, "cook", "Z", "male"), (None, 30, "cook", "Y", "male")], read_table(spark, root, "user_info").schema)
+    more.write.mode("append").parquet(f"{root}/user_info.parquet")
+    kept = session_plans.session_filter(spark, root)
+    got = sorted((r.task_id, r.session_id) for r in kept.where("task_id IN (1, 5, 6)").collect())
+    # Only tasks that look at profiles count a session once per matching profile.
+    assert got == [(1, s) for s in range(1, 6)] + [(5, 1), (5, 1), (5, 2), (5, 5), (5, 5), (6, 4)]
+    plan = kept._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("min(user_id") == 3  # per category, day and task
